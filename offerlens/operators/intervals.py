@@ -81,3 +81,48 @@ def first_in_window(
 def event_col(name: str) -> Column:
     """Refers to an event column inside ``condition``."""
     return F.col(f"_e_{name}")
+
+
+def aggregate_in_window(
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[tuple[str, str]],
+    start: str,
+    end: str,
+    event_time: str,
+    aggregates: Sequence[Column],
+    end_inclusive: bool = True,
+    bucket_hours: int = DEFAULT_BUCKET_HOURS,
+) -> DataFrame:
+    """Aggregates over the events falling in each probe's window.
+
+    Same bucketed join as ``first_in_window``; ``aggregates`` are evaluated
+    per probe over its matching events (refer to event columns with
+    ``event_col``).  Probes without a matching event are absent; the caller
+    joins back to fill zeros.  Events should be pre-aggregated per (keys,
+    time) so that a probe meets a bounded number of rows.
+    """
+    probe_cols = list(probes.columns)
+    b = F.lit(bucket_hours)
+    bucketed = probes.where(F.col(end) >= F.col(start)).withColumn(
+        "_bucket", F.explode(F.sequence(F.floor(F.col(start) / b), F.floor(F.col(end) / b)))
+    )
+    renamed = {probe_col: f"_k{i}" for i, (probe_col, _) in enumerate(keys)}
+    ev_cols = [c for c in events.columns if c not in {ec for _, ec in keys} and c != event_time]
+    ev = events.select(
+        *[F.col(ec).alias(renamed[pc]) for pc, ec in keys],
+        F.col(event_time).alias("_t"),
+        *[F.col(c).alias(f"_e_{c}") for c in ev_cols],
+    ).withColumn("_bucket", F.floor(F.col("_t") / b))
+    cond = F.lit(True)
+    for pc, _ in keys:
+        cond = cond & (bucketed[pc] == ev[renamed[pc]])
+    cond = cond & (bucketed["_bucket"] == ev["_bucket"])
+    upper = F.col("_t") <= F.col(end) if end_inclusive else F.col("_t") < F.col(end)
+    joined = bucketed.join(ev, cond, "inner").where((F.col("_t") >= F.col(start)) & upper)
+    return joined.groupBy(*probe_cols).agg(*aggregates)
+
+
+def event_time_col() -> Column:
+    """Refers to the event time inside ``aggregate_in_window`` aggregates."""
+    return F.col("_t")
