@@ -63,8 +63,9 @@ def _only(rows: Column, value: Column) -> Column:
     return F.when(rows, value)
 
 
-def purchase_aggs(rows: Column = F.lit(True)) -> list[Column]:
+def purchase_aggs(rows: Column | None = None) -> list[Column]:
     """Spend statistics over credited purchases (one row per distinct purchase)."""
+    rows = F.lit(True) if rows is None else rows
     amount = _only(rows, F.col("amount"))
     return [
         F.min(amount).alias("amount_tr_amin"),
@@ -76,8 +77,9 @@ def purchase_aggs(rows: Column = F.lit(True)) -> list[Column]:
     ]
 
 
-def receipt_aggs(rows: Column = F.lit(True)) -> list[Column]:
+def receipt_aggs(rows: Column | None = None) -> list[Column]:
     """Offers received by kind, and the range of their difficulty."""
+    rows = F.lit(True) if rows is None else rows
     difficulty = _only(rows, F.col("difficulty"))
     return [
         F.count_if(rows).alias("received_time_rece_count"),
@@ -91,12 +93,13 @@ def receipt_aggs(rows: Column = F.lit(True)) -> list[Column]:
     ]
 
 
-def response_aggs(rows: Column = F.lit(True)) -> list[Column]:
+def response_aggs(rows: Column | None = None) -> list[Column]:
     """Responses by kind, their difficulty range and the spend they were credited.
 
     Every column is NULL for a customer with no responded row, so that
     "never responded" stays distinct from "responded zero times to BOGO".
     """
+    rows = F.lit(True) if rows is None else rows
     resp = rows & (F.col("is_response") == 1)
     any_resp = F.count_if(resp) > 0
     difficulty = _only(resp, F.col("difficulty"))
