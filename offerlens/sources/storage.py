@@ -7,10 +7,10 @@ the plan that made it, so a lost executor costs a re-read of parquet rather
 than a recomputation from the raw log.
 
 Tables that are merged into over time (running totals, incremental
-attribution) are stored as change logs: every batch appends the new version of
-the rows it touched under its batch number, and the current table is the
-newest version of each key (``latest_by_key``).  A replayed batch writes the
-same rows again under the same batch number, so replays are harmless.
+attribution) are stored as change logs: every batch stores the new version of
+the rows it touched under its batch number, once, and the current table is
+the newest version of each key (``latest_by_key``).  A batch replayed after a
+restart finds its rows already committed and writes nothing.
 """
 
 from __future__ import annotations
@@ -67,37 +67,72 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int, keys: list[str]) -> None:
-    """Append one batch's rows to a change log under ``root``.
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS, object store)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
-    Rows land in ``batch_id=<n>/attempt=<random>``.  A retried batch adds a
-    second attempt beside the first instead of replacing it.  All rows of one
-    key go to one file (the batch is partitioned by ``keys``), so any attempt
-    that holds a key holds all of that key's rows, even if the attempt died
-    before committing its other files.
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch number -> folder of one committed attempt, for a batch store under ``root``.
+
+    An attempt counts once its write job committed (Spark's ``_SUCCESS``
+    marker); attempts that died half-way are ignored, never removed.
+    """
+    fs, _ = _fs(spark, root)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+    statuses = fs.globStatus(pattern)
+    found: dict[int, str] = {}
+    for status in statuses or []:
+        folder = status.getPath().getParent().toString()
+        batch = int(folder.rstrip("/").split("/")[-2].split("=", 1)[1])
+        if batch not in found or folder < found[batch]:
+            found[batch] = folder
+    return found
+
+
+def write_batch_once(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> bool:
+    """Store one batch's rows under ``root/batch_id=<n>/attempt=<random>``.
+
+    Skipped when the batch already has a committed attempt, so a batch that is
+    replayed after a restart is not stored twice.  Returns whether it wrote.
     """
+    if int(batch_id) in committed_batches(spark, root):
+        return False
     path = f"{root.rstrip('/')}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-    df.repartition(*keys).write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    return True
 
 
-def read_change_log(spark: SparkSession, root: str) -> DataFrame:
-    """All rows of a change log, with their ``batch_id`` and ``attempt``."""
-    return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*/attempt=*")
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The rows of every committed batch, with their ``batch_id``; empty when none."""
+    paths = sorted(committed_batches(spark, root).items())
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
+    # One scan over all committed folders; the batch number comes from the path.
+    df = spark.read.schema(schema).parquet(*[p for _, p in paths])
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)/", 1).cast("int")
+    return df.withColumn("batch_id", batch)
 
 
 def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest version of every key of a change log.
+    """The newest version of every key of a change log read by ``read_batches``.
 
     The newest batch that touched a key holds its full current rows (one or
     several rows per key, or a single marker row the caller filters out).
-    Among attempts of that batch one is taken; their rows are identical.
+    NULL is a key value of its own.  The newest batch per key is an
+    aggregate joined back, so a key with many rows is never gathered into one
+    window partition.
     """
-    version = F.struct(F.col("batch_id"), F.col("attempt"))
-    newest = changes.groupBy(*keys).agg(F.max(version).alias("_newest"))
+    newest = changes.groupBy(*keys).agg(F.max("batch_id").alias("_newest"))
+    renamed = newest.select(*[F.col(k).alias(f"_n_{k}") for k in keys], "_newest")
+    cond = None
+    for k in keys:
+        c = changes[k].eqNullSafe(renamed[f"_n_{k}"])
+        cond = c if cond is None else cond & c
     return (
-        changes.join(newest, keys)
-        .where(version == F.col("_newest"))
-        .drop("_newest", "batch_id", "attempt")
+        changes.join(renamed, cond & (changes["batch_id"] == renamed["_newest"]))
+        .drop("batch_id", "_newest", *[f"_n_{k}" for k in keys])
     )
 
 
@@ -106,7 +141,8 @@ __all__ = [
     "new_run_dir",
     "write_table",
     "write_and_reload",
-    "append_batch",
-    "read_change_log",
+    "committed_batches",
+    "write_batch_once",
+    "read_batches",
     "latest_by_key",
 ]
