@@ -112,3 +112,29 @@ def test_batch_store_writes_once(spark, tmp_path):
     assert not write_batch_once(spark, df, root, 5)
     assert list(committed_batches(spark, root)) == [5]
     assert read_batches(spark, root, "k int, v string").count() == 1
+
+
+def test_exposed_spend_matches_brute_force_for_closed_days(spark, arriving, tmp_path):
+    from offerlens.streaming.exposure import event_timestamp, start_exposed_spend
+
+    raw, _, offers = arriving
+    # Files cut by event time, so that no row arrives after the watermark passed it.
+    inbox = tmp_path / "inbox"
+    bounds = [(0, 250), (250, 500), (500, 10_000)]
+    for i, (lo, hi) in enumerate(bounds):
+        raw.where((F.col("time") >= lo) & (F.col("time") < hi)).coalesce(1).write.parquet(f"{inbox}/drop{i}")
+        start_exposed_spend(ev.parse_event_log(_inbox_stream(spark, str(inbox))), offers, str(tmp_path / "out"),
+                            str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    parsed = ev.parse_event_log(raw)
+    r = parsed.where("event = 'offer received'").join(
+        offers.select(F.col("offerid").alias("offer"), "offer_type", "duration_hour"), "offer").select(
+        F.col("cid").alias("r_cid"), "offer_type", F.col("time").alias("rt"), "duration_hour")
+    p = parsed.where("event = 'transaction'").select("cid", "time", "amount", "logged_at")
+    exposed = p.join(r, (p.cid == r.r_cid) & (p.time >= r.rt) & (p.time <= r.rt + r.duration_hour)) \
+        .select("cid", "time", "amount", "logged_at", "offer_type").distinct()
+    expected = exposed.groupBy(F.to_date(event_timestamp(F.col("time"))).alias("day"), "offer_type").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum(F.col("amount").cast("decimal(18,6)")).cast("double").alias("spend"))
+    assert got.count() > 0
+    assert got.exceptAll(expected).count() == 0
