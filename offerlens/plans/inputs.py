@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators.catalog import load_offers
 from offerlens.operators.customers import prepare_customers
-from offerlens.operators.events import parse_event_log
+from offerlens.operators.events import PARSED_COLUMNS, parse_event_log
 from offerlens.sources.readers import read_customer_profiles, read_event_log, read_offer_catalog
+from offerlens.sources.staging import staged_table
 
 OFFER_CATALOG = "offer_catalog"
 CUSTOMER_PROFILE = "customer_profile"
@@ -41,5 +42,13 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed event log."""
-    return parse_event_log(raw_events(spark, data_dir))
+    """The parsed event log, staged once per version of the raw log.
+
+    Stored partitioned by event type, so a query reading only receipts or
+    only purchases reads only those files, and the JSON payloads are parsed
+    once instead of once per query branch.
+    """
+    path = table_path(data_dir, OFFER_EVENTS)
+    staged = staged_table(spark, "parsed_event_log", [path], lambda: parse_event_log(raw_events(spark, data_dir)),
+                          partition_by=["event"])
+    return staged.select(*PARSED_COLUMNS)
