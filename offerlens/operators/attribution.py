@@ -144,14 +144,13 @@ def _claim_struct() -> F.Column:
 def purchase_attribution(transactions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Every distinct purchase (cid, transaction_time, amount), credited to at most one offer.
 
-    Purchases and claims are stacked and reduced in one aggregation on the
-    purchase key: it removes the purchase copies and picks the winning claim
-    at once, with map-side combining, instead of a distinct followed by a join.
+    Claims are reduced to their winner per purchase key, the purchases to their
+    distinct keys; both aggregations hash-partition on the purchase key, so the
+    left join that follows needs no further shuffle.
     """
-    claim_type = conversions.select(_claim_struct().alias("claim")).schema["claim"].dataType
-    purchases = transactions.select(*PURCHASE_KEY, F.lit(None).cast(claim_type).alias("claim"))
-    claims = conversions.select(*PURCHASE_KEY, _claim_struct().alias("claim"))
-    best = purchases.unionByName(claims).groupBy(*PURCHASE_KEY).agg(F.min("claim").alias("claim"))
+    winners = conversions.groupBy(*PURCHASE_KEY).agg(F.min(_claim_struct()).alias("claim"))
+    purchases = transactions.select(*PURCHASE_KEY).distinct()
+    best = purchases.join(winners, PURCHASE_KEY, "left")
     return best.select(
         *PURCHASE_KEY,
         *[F.col(f"claim.{c}").alias(c) for c in CLAIM_COLUMNS],

@@ -10,8 +10,8 @@ quadratic for a busy account.  Here time is cut into buckets: each probe is
 exploded over the few buckets its window touches (a 10-day window over 24-hour
 buckets touches at most 11), events are tagged with their one bucket, and the
 equi-join runs on (keys, bucket).  The window and predicate become a filter on
-the joined rows, and the earliest match per probe is a ``min`` aggregate,
-which Spark combines map-side before the shuffle.
+the joined rows, and the earliest match per probe is a ``min`` / ``min_by``
+hash aggregate, which Spark combines map-side before the shuffle.
 
 The caller passes events with at most one row per (keys, time) -- for
 purchases, the largest purchase of the hour -- so a probe meets at most
@@ -69,13 +69,13 @@ def first_in_window(
     )
     if condition is not None:
         joined = joined.where(condition)
-    best = F.min(F.struct(F.col("_t"), *[F.col(f"_e_{c}") for c in event_columns]))
-    matched = joined.groupBy(*probe_cols).agg(best.alias("_m"))
-    return matched.select(
-        *probe_cols,
-        F.col("_m._t").alias(event_time),
-        *[F.col(f"_m._e_{c}").alias(c) for c in event_columns],
+    # Events are unique per (keys, time), so the earliest time identifies one
+    # event and ``min_by`` picks its columns; both keep hash aggregation.
+    matched = joined.groupBy(*probe_cols).agg(
+        F.min("_t").alias(event_time),
+        *[F.min_by(F.col(f"_e_{c}"), F.col("_t")).alias(c) for c in event_columns],
     )
+    return matched
 
 
 def event_col(name: str) -> Column:

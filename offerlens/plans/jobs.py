@@ -20,23 +20,16 @@ from offerlens.sources.storage import write_and_reload, write_table
 SplitRun = namedtuple("SplitRun", ["path", "received", "viewed", "transaction", "completed", "quarantine"])
 
 
-def run_split(spark: SparkSession, raw_events: DataFrame, offers: DataFrame, out_dir: str) -> SplitRun:
-    """Parses the log once, stores it, and writes the four typed event tables
-    and the quarantine under ``out_dir``."""
-    staged = ev.with_parsed_payload(raw_events)
-    staged = write_and_reload(spark, staged, f"{out_dir}/staged_log")
-    quarantine = write_and_reload(
-        spark, staged.where("reason IS NOT NULL").select(*ev.RAW_COLUMNS, "reason"), f"{out_dir}/quarantine"
-    )
-    parsed = staged.where("reason IS NULL").selectExpr(
-        "person AS cid", "event", "time", "offer", "amount", "logged_at"
-    )
+def run_split(spark: SparkSession, parsed: DataFrame, quarantine: DataFrame, offers: DataFrame,
+              out_dir: str) -> SplitRun:
+    """Writes the four typed event tables of the parsed log and its quarantine under ``out_dir``."""
     tables = ev.split_events(parsed, offers)
+    stored_quarantine = write_and_reload(spark, quarantine, f"{out_dir}/quarantine")
     received = write_and_reload(spark, tables.received, f"{out_dir}/received")
     viewed = write_and_reload(spark, tables.viewed, f"{out_dir}/viewed")
     transaction = write_and_reload(spark, tables.transaction, f"{out_dir}/transaction")
     completed = write_and_reload(spark, tables.completed, f"{out_dir}/completed")
-    return SplitRun(out_dir, received, viewed, transaction, completed, quarantine)
+    return SplitRun(out_dir, received, viewed, transaction, completed, stored_quarantine)
 
 
 AttributionRun = namedtuple(
@@ -47,17 +40,17 @@ AttributionRun = namedtuple(
 
 
 def run_attribution(spark: SparkSession, parsed: DataFrame, offers: DataFrame, out_dir: str) -> AttributionRun:
-    """Writes the attribution tables in order: inputs, first valid views,
-    conversions, credited purchases, responses, flagged receipts."""
-    received = write_and_reload(spark, ev.received_offers(parsed, offers), f"{out_dir}/received_offers")
-    viewed = write_and_reload(spark, ev.viewed_offers(parsed), f"{out_dir}/viewed_offers")
-    transactions = write_and_reload(spark, ev.cohort_transactions(parsed), f"{out_dir}/cohort_transactions")
-    evidence = write_and_reload(
-        spark,
-        attr.completion_evidence(ev.completion_events(parsed), ev.all_transactions(parsed)),
-        f"{out_dir}/completion_evidence",
-    )
-    views = write_and_reload(spark, attr.first_valid_views(received, viewed), f"{out_dir}/first_valid_views")
+    """Writes the attribution tables in order: first valid views, conversions,
+    credited purchases, responses, flagged receipts.
+
+    The event tables it starts from are cheap projections of the parsed log
+    (read from its stored copy), so they are not stored again.
+    """
+    received = ev.received_offers(parsed, offers)
+    transactions = ev.cohort_transactions(parsed)
+    evidence = attr.completion_evidence(ev.completion_events(parsed), ev.all_transactions(parsed))
+    views = write_and_reload(spark, attr.first_valid_views(received, ev.viewed_offers(parsed)),
+                             f"{out_dir}/first_valid_views")
     conversions = write_and_reload(
         spark,
         attr.offer_conversions(attr.incentive_funnel(views, evidence), attr.informational_funnel(views, transactions)),

@@ -117,9 +117,10 @@ COMPLETION_EVENTS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM completion_events")
 
 def split_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the split job (four tables and the quarantine written to a new run
-    folder) and returns the stored tables tagged and stacked."""
+    folder, from the once-parsed log) and returns the stored tables tagged and stacked."""
     out = new_run_dir(spark, "split_events")
-    run = run_split(spark, inputs.raw_events(spark, data_dir), inputs.offers(spark, data_dir), out)
+    run = run_split(spark, inputs.parsed_log(spark, data_dir), ev.quarantine_events(inputs.raw_events(spark, data_dir)),
+                    inputs.offers(spark, data_dir), out)
     return ev.stack_split_tables(ev.SplitTables(run.received, run.viewed, run.transaction, run.completed))
 
 
