@@ -127,17 +127,22 @@ def priced_completions(parsed: DataFrame) -> DataFrame:
     """Each distinct completion paired with every purchase of its customer and hour.
 
     A completion with no purchase in its hour keeps one row with NULL
-    transaction_time and amount.  The join key is (customer, hour), which
-    spreads even the busiest account over all of its hours.
+    transaction_time and amount.  The pairs come from an inner join on
+    (customer, hour): adaptive execution may split either side of an inner
+    join, so the many purchases a busy account makes in one hour are spread
+    over several tasks.  Completions without a purchase in their hour come from
+    an anti-join against the distinct purchase hours, which are few per customer.
     """
     done = completion_events(parsed)
     tx = all_transactions(parsed)
-    joined = done.join(
-        tx,
-        (done["cid"] == tx["cid"]) & (done["completed_time"] == tx["transaction_time"]),
-        "left",
-    )
-    return joined.select(done["cid"], "completed_offer", "transaction_time", "amount")
+    key = (done["cid"] == tx["cid"]) & (done["completed_time"] == tx["transaction_time"])
+    paired = done.join(tx, key, "inner").select(done["cid"], "completed_offer", "transaction_time", "amount")
+    hours = tx.select("cid", F.col("transaction_time").alias("_hour")).distinct()
+    alone = done.join(
+        hours, (done["cid"] == hours["cid"]) & (done["completed_time"] == hours["_hour"]), "left_anti"
+    ).select("cid", "completed_offer", F.lit(None).cast("bigint").alias("transaction_time"),
+             F.lit(None).cast("double").alias("amount"))
+    return paired.unionByName(alone)
 
 
 def hourly_best_purchase(transactions: DataFrame) -> DataFrame:
