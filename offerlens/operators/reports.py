@@ -493,3 +493,23 @@ def approx_quantiles(df: DataFrame, group: str, value: str, quantiles, accuracy:
     return per.select(group, F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"),
                                                     F.col("_v").alias("value"))).alias("_z")).select(
         group, F.col("_z.q").alias("q"), F.col("_z.value").cast("double").alias("value"))
+
+
+def claim_cannibalization(conversions: DataFrame, attribution: DataFrame) -> DataFrame:
+    """Conversions that lost their purchase, per (losing offer, winning offer).
+
+    Shows which offers take credit from which: how many conversions of an
+    offer lost to another, how many of those lost only on the tie-break
+    (equal reward), and the purchase amount involved.
+    """
+    key = ["cid", "transaction_time", "amount"]
+    winners = attribution.where(F.col("is_offer") == 1).select(
+        *key, F.col("received_offer").alias("winning_offer"), F.col("received_time").alias("_w_time"),
+        F.col("reward").alias("_w_reward"))
+    lost = conversions.join(winners, key).where(
+        ~((F.col("received_offer") == F.col("winning_offer")) & (F.col("received_time") == F.col("_w_time"))))
+    return lost.groupBy(F.col("received_offer").alias("losing_offer"), "winning_offer").agg(
+        F.count(F.lit(1)).alias("conversions"),
+        F.count_if(F.col("reward") == F.col("_w_reward")).alias("tied_on_reward"),
+        money_sum(F.col("amount")).alias("purchase_amount"),
+    )

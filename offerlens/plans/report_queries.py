@@ -448,3 +448,21 @@ def approx_amount_quantiles_by_offer_type(spark: SparkSession, data_dir: str) ->
     offers = inputs.offers(spark, data_dir).select(F.col("offerid").alias("received_offer"), "offer_type")
     typed = responses.join(offers, "received_offer", "left")
     return rep.approx_quantiles(typed, "offer_type", "amount", (0.05, 0.25, 0.5, 0.75, 0.95))
+
+
+def claim_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which offers take purchase credit from which."""
+    t = attribution_tables(spark, data_dir)
+    return rep.claim_cannibalization(t.received_view_comp, t.transaction_response)
+
+
+CLAIM_CANNIBALIZATION_SQL = with_ctes(ATTRIBUTION_CTES, f"""
+SELECT c.received_offer AS losing_offer, p.received_offer AS winning_offer, CAST(count(*) AS BIGINT) AS conversions,
+       CAST(count(*) FILTER (WHERE c.reward = p.reward) AS BIGINT) AS tied_on_reward,
+       {_money('c.amount')} AS purchase_amount
+FROM offer_conversions c
+JOIN purchase_attribution p
+  ON c.cid = p.cid AND c.transaction_time = p.transaction_time AND c.amount = p.amount AND p.is_offer = 1
+WHERE NOT (c.received_offer = p.received_offer AND c.received_time = p.received_time)
+GROUP BY 1, 2
+""")
