@@ -82,20 +82,20 @@ def heavy_accounts(parsed: DataFrame, factor: float = 50.0) -> DataFrame:
 
     The median is an exact ``percentile_disc`` over per-customer counts; its
     aggregation buffer holds one entry per distinct count value, not per
-    customer.
+    customer.  The median and the total come back to the driver as two numbers.
     """
     activity = per_customer_activity(parsed)
+    # Two numbers: the median per-customer count and the total row count.
     totals = activity.agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY events)").alias("_median"),
-        F.sum("events").alias("_all"),
-    )
-    # ``totals`` is a single row, joined to every customer on a constant key.
-    return (
-        activity.withColumn("_one", F.lit(1))
-        .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-        .where(F.col("events") > F.lit(factor) * F.col("_median"))
-        .select("cid", "events", "purchases", "receipts", "spend",
-                (F.col("events") / F.col("_all")).alias("share"))
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY events)").alias("median"),
+        F.sum("events").alias("all"),
+    ).first()
+    if totals["all"] is None:
+        return activity.select("cid", "events", "purchases", "receipts", "spend",
+                               F.lit(None).cast("double").alias("share")).limit(0)
+    return activity.where(F.col("events") > F.lit(factor * float(totals["median"]))).select(
+        "cid", "events", "purchases", "receipts", "spend",
+        (F.col("events") / F.lit(float(totals["all"]))).alias("share"),
     )
 
 
