@@ -27,6 +27,9 @@ def test_plan_is_jvm_only(spark, data_root, query):
 
 def test_event_scan_is_pruned(spark, data_root):
     df = attribution_queries.offer_responses(spark, f"{data_root}/sf0.001")
-    text = plan_text(df)
-    assert "PushedFilters" in text
-    assert "ReadSchema: struct<person:string,event:string,time:bigint,value:string>" in text
+    scans = [line for line in plan_text(df).splitlines() if "FileScan" in line and "parsed_event_log" in line]
+    assert scans
+    for line in scans:
+        # Each branch reads one event-type partition of the staged log and only its columns.
+        assert "PartitionFilters: [isnotnull(event" in line and "= offer" in line or "= transaction" in line
+        assert "value" not in line.split("ReadSchema:")[1]
