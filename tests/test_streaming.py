@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.operators import attribution as attr
 from offerlens.operators import events as ev
 from offerlens.operators.catalog import load_offers
-from offerlens.sources.readers import read_event_log, read_offer_catalog, stream_event_log
+from offerlens.sources.readers import read_event_log, read_offer_catalog
 from offerlens.sources.storage import committed_batches, read_batches, write_batch_once
 from offerlens.streaming import incremental as inc
 from offerlens.streaming import ingest, live
