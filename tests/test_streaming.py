@@ -138,3 +138,20 @@ def test_exposed_spend_matches_brute_force_for_closed_days(spark, arriving, tmp_
         F.sum(F.col("amount").cast("decimal(18,6)")).cast("double").alias("spend"))
     assert got.count() > 0
     assert got.exceptAll(expected).count() == 0
+
+
+def test_daily_merge_matches_each_prefix(spark, arriving, tmp_path):
+    raw, _, offers = arriving
+    parsed = ev.parse_event_log(raw)
+    keeper = inc.incremental_attribution(spark, str(tmp_path / "store"), offers)
+    days = sorted(r["d"] for r in parsed.select(inc.logged_day(F.col("logged_at")).alias("d")).distinct().collect())
+    middle = days[len(days) // 2]
+    inc.process_logged_days(parsed, keeper, [d for d in days if d <= middle])
+    upto = parsed.where(inc.logged_day(F.col("logged_at")) <= middle)
+    expected = attr.attribute_responses(upto, offers).received_response
+    assert same(inc.standing_receipts(keeper.current()), inc.standing_receipts(expected))
+    inc.process_logged_days(parsed, keeper, days)
+    final = inc.standing_receipts(keeper.current())
+    assert same(final, inc.standing_receipts(attr.attribute_responses(parsed, offers).received_response))
+    inc.process_logged_days(parsed, keeper, [middle])
+    assert same(inc.standing_receipts(keeper.current()), final)
