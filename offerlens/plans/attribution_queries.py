@@ -19,6 +19,7 @@ def attribution_tables(spark: SparkSession, data_dir: str) -> attr.AttributionTa
 
 
 def first_valid_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct receipt of a known offer with its earliest view inside the validity window."""
     parsed = inputs.parsed_log(spark, data_dir)
     received = ev.received_offers(parsed, inputs.offers(spark, data_dir))
     return attr.first_valid_views(received, ev.viewed_offers(parsed))
@@ -34,6 +35,7 @@ def _views_and_parsed(spark, data_dir):
 
 
 def informational_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewed informational receipts with their first purchase inside the window, not before the view."""
     views, parsed = _views_and_parsed(spark, data_dir)
     return attr.informational_funnel(views, ev.cohort_transactions(parsed))
 
@@ -42,6 +44,7 @@ INFORMATIONAL_FUNNEL_SQL = with_ctes(ATTRIBUTION_CTES, "SELECT * FROM informatio
 
 
 def incentive_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewed BOGO and discount receipts with their first completed purchase that alone reaches the difficulty."""
     views, parsed = _views_and_parsed(spark, data_dir)
     evidence = attr.completion_evidence(ev.completion_events(parsed), ev.all_transactions(parsed))
     return attr.incentive_funnel(views, evidence)
@@ -51,6 +54,7 @@ INCENTIVE_FUNNEL_SQL = with_ctes(ATTRIBUTION_CTES, "SELECT * FROM incentive_funn
 
 
 def offer_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both funnels' conversions stacked: each viewed receipt with its first qualifying purchase."""
     return attribution_tables(spark, data_dir).received_view_comp
 
 
@@ -58,6 +62,7 @@ OFFER_CONVERSIONS_SQL = with_ctes(ATTRIBUTION_CTES, "SELECT * FROM offer_convers
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct purchase, credited to the highest-reward conversion that claims it, if any."""
     return attribution_tables(spark, data_dir).transaction_response
 
 
@@ -65,6 +70,7 @@ PURCHASE_ATTRIBUTION_SQL = with_ctes(ATTRIBUTION_CTES, "SELECT * FROM purchase_a
 
 
 def offer_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversions that won their purchase."""
     return attribution_tables(spark, data_dir).response
 
 
@@ -106,6 +112,7 @@ FROM attribute_responses GROUP BY offer_type
 
 
 def contested_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases claimed by two or more conversions, with the claim count, the top-reward ties and the winner."""
     t = attribution_tables(spark, data_dir)
     return attr.contested_purchases(t.received_view_comp, t.transaction_response)
 
@@ -128,6 +135,7 @@ HAVING count(*) >= 2
 
 
 def unviewed_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incentive receipts completed inside their window without a valid view: rewards paid without influence."""
     parsed = inputs.parsed_log(spark, data_dir)
     received = ev.received_offers(parsed, inputs.offers(spark, data_dir))
     views = attr.first_valid_views(received, ev.viewed_offers(parsed))

@@ -74,6 +74,7 @@ customer_features AS (
 
 
 def purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchasing customer: spend statistics, purchase count and purchases credited to offers."""
     return st.purchase_stats(attribution_tables(spark, data_dir).transaction_response)
 
 
@@ -81,6 +82,7 @@ PURCHASE_STATS_SQL = with_ctes(STATS_CTES, "SELECT * FROM purchase_stats")
 
 
 def receipt_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: offers received by kind and the range of their difficulty."""
     return st.receipt_stats(attribution_tables(spark, data_dir).received_response)
 
 
@@ -88,6 +90,7 @@ RECEIPT_STATS_SQL = with_ctes(STATS_CTES, "SELECT * FROM receipt_stats")
 
 
 def response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per responding customer: responses by kind, difficulty range and credited spend."""
     return st.response_stats(attribution_tables(spark, data_dir).received_response)
 
 
@@ -95,6 +98,7 @@ RESPONSE_STATS_SQL = with_ctes(STATS_CTES, "SELECT * FROM response_stats")
 
 
 def customer_stats_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 per-customer statistics as a lazy plan."""
     t = attribution_tables(spark, data_dir)
     return st.customer_stats(t.transaction_response, t.received_response)
 

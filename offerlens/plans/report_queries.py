@@ -22,6 +22,7 @@ def _money(x: str) -> str:
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, distinct customers and amount per experiment day and event type."""
     return rep.daily_event_counts(inputs.parsed_log(spark, data_dir))
 
 
@@ -33,6 +34,7 @@ FROM parsed GROUP BY 1, 2
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per event type and lateness band, with the largest delay in hours."""
     return rep.late_event_report(inputs.parsed_log(spark, data_dir))
 
 
@@ -59,6 +61,7 @@ activity AS (
 
 
 def heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with more than fifty times the median customer's events."""
     return rep.heavy_accounts(inputs.parsed_log(spark, data_dir))
 
 
@@ -70,6 +73,7 @@ WHERE events > 50 * (SELECT quantile_disc(events, 0.5) FROM activity)
 
 
 def non_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases of customers never offered anything, and receipts of customers who never bought."""
     return rep.non_cohort_activity(inputs.parsed_log(spark, data_dir))
 
 
@@ -85,6 +89,7 @@ FROM activity WHERE purchases = 0
 
 
 def customers_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers without a usable profile, with the reason and their activity."""
     return rep.customers_without_profile(
         inputs.parsed_log(spark, data_dir), inputs.raw_profiles(spark, data_dir), inputs.customers(spark, data_dir))
 
@@ -98,6 +103,7 @@ FROM activity WHERE cid NOT IN (SELECT id FROM customer_profile WHERE age <= 100
 
 
 def unknown_offer_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer events naming no offer or one missing from the catalog."""
     return rep.unknown_offer_events(inputs.parsed_log(spark, data_dir),
                                     inputs.raw_catalog(spark, data_dir).select("id"))
 
@@ -113,6 +119,7 @@ GROUP BY offer, event
 
 
 def completion_reward_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completions per offer whose reported reward disagrees with the catalog."""
     return rep.completion_reward_check(inputs.raw_events(spark, data_dir), inputs.raw_catalog(spark, data_dir))
 
 
@@ -127,6 +134,7 @@ GROUP BY p.offer
 
 
 def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log rows delivered more than once, with their copy count."""
     return rep.duplicate_event_rows(inputs.raw_events(spark, data_dir))
 
 
@@ -137,6 +145,7 @@ FROM offer_events GROUP BY ALL HAVING count(*) > 1
 
 
 def payload_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per event spelling and payload key set, to watch for schema drift."""
     return rep.payload_key_variants(inputs.raw_events(spark, data_dir))
 
 
@@ -153,6 +162,7 @@ FROM j GROUP BY 1, 2
 
 
 def profile_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile rows failing each plausibility rule."""
     return cust.profile_quality_report(inputs.raw_profiles(spark, data_dir))
 
 
@@ -174,6 +184,7 @@ UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(extra), 0) AS BIGINT) FROM co
 
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: purchase hours, first and last, and the mean and largest gap between them."""
     return rep.purchase_gaps(ev.cohort_transactions(inputs.parsed_log(spark, data_dir)))
 
 
@@ -190,6 +201,7 @@ FROM gaps GROUP BY cid
 
 
 def response_rate_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rate per send hour and offer type."""
     return rep.response_rate_by_wave(attribution_tables(spark, data_dir).received_response)
 
 
@@ -201,6 +213,7 @@ FROM attribute_responses GROUP BY 1, 2
 
 
 def response_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rate of receipts whose offer uses each delivery channel."""
     return rep.response_rate_by_channel(attribution_tables(spark, data_dir).received_response)
 
 
@@ -212,6 +225,7 @@ FROM attribute_responses WHERE offeridx IS NOT NULL""" for c in ("email", "mobil
 
 
 def response_rate_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rate per offer type and demographic band."""
     return rep.response_rate_by_demographic(attribution_tables(spark, data_dir).received_response,
                                             inputs.customers(spark, data_dir))
 
@@ -225,6 +239,7 @@ GROUP BY 1, 2, 3, 4
 
 
 def response_rollup_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts and responses per offer, per offer type and in total."""
     return rep.response_rollup_by_offer(attribution_tables(spark, data_dir).received_response)
 
 
@@ -237,6 +252,7 @@ FROM attribute_responses GROUP BY ROLLUP (offer_type, received_offer)
 
 
 def response_cube_type_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rate for every combination of offer type and gender."""
     return rep.response_cube_type_gender(attribution_tables(spark, data_dir).received_response,
                                          inputs.customers(spark, data_dir))
 
@@ -251,6 +267,7 @@ GROUP BY CUBE (a.offer_type, c.gender)
 
 
 def repeat_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who received the same offer at several hours, and whether those windows overlapped."""
     return rep.repeat_receipts(ev.received_offers(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir)))
 
 
@@ -265,6 +282,7 @@ FROM g GROUP BY 1, 2 HAVING count(*) >= 2
 
 
 def receipt_pivot_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts per customer and catalog offer, as a matrix."""
     return rep.receipt_pivot_by_offer(
         ev.received_offers(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir)))
 
@@ -276,6 +294,7 @@ FROM received_offers GROUP BY cid""")
 
 
 def overlapping_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receipt, how many other receipts of the customer were valid at the same time."""
     return rep.overlapping_receipts(
         ev.received_offers(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir)))
 
@@ -291,6 +310,7 @@ GROUP BY 1, 2, 3
 
 
 def spend_in_offer_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incentive receipt, spend inside its window against an equally long window before it."""
     parsed = inputs.parsed_log(spark, data_dir)
     received = ev.received_offers(parsed, inputs.offers(spark, data_dir))
     return rep.spend_in_offer_window(received, ev.cohort_transactions(parsed))
@@ -312,6 +332,7 @@ GROUP BY 1, 2, 3, 4
 
 
 def view_uplift_by_offer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rate inside the window for receipts viewed in time against those not viewed."""
     parsed = inputs.parsed_log(spark, data_dir)
     received = ev.received_offers(parsed, inputs.offers(spark, data_dir))
     views = attr.first_valid_views(received, ev.viewed_offers(parsed))
@@ -336,6 +357,7 @@ FROM flags GROUP BY 1, 2
 
 
 def offer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer: receipts, views, conversions, responses, revenue and reward cost."""
     t = attribution_tables(spark, data_dir)
     parsed = inputs.parsed_log(spark, data_dir)
     offers = inputs.offers(spark, data_dir)
@@ -361,6 +383,7 @@ LEFT JOIN catalog c ON c.offerid = b.received_offer
 
 
 def response_latency_by_offer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from receipt to view and from view to purchase, per offer type."""
     return rep.response_latency_by_offer_type(attribution_tables(spark, data_dir).response,
                                               inputs.offers(spark, data_dir))
 
@@ -376,6 +399,7 @@ GROUP BY 1
 
 
 def hourly_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per hour, and the part credited to offers."""
     return rep.hourly_purchase_totals(attribution_tables(spark, data_dir).transaction_response)
 
 
@@ -388,6 +412,7 @@ FROM purchase_attribution GROUP BY 1
 
 
 def reward_liability_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reward cost and revenue of credited purchases per day and offer type."""
     return rep.reward_liability_by_day(attribution_tables(spark, data_dir).transaction_response)
 
 
@@ -399,6 +424,7 @@ FROM purchase_attribution WHERE is_offer = 1 GROUP BY 1, 2
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred customers with the highest spend."""
     return rep.top_customers_by_spend(customer_stats_frame(spark, data_dir))
 
 
@@ -410,6 +436,7 @@ FROM customer_stats ORDER BY rank LIMIT 100
 
 
 def spend_by_member_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, spend and offer-credited share of spend per join-year band."""
     return rep.spend_by_member_year(customer_features_frame(spark, data_dir))
 
 
@@ -423,6 +450,7 @@ FROM customer_features GROUP BY 1
 
 
 def responder_spend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending of customers who responded at least once against those who never did, by gender."""
     return rep.responder_spend_comparison(customer_features_frame(spark, data_dir))
 
 
@@ -435,15 +463,18 @@ FROM customer_features GROUP BY 1, 2
 
 
 def approx_distinct_customers_by_offer_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct recipients per offer and day."""
     return rep.approx_distinct_customers_by_offer_day(inputs.parsed_log(spark, data_dir))
 
 
 def approx_spend_quantiles_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of customers' total spend per gender."""
     features = customer_features_frame(spark, data_dir)
     return rep.approx_quantiles(features, "gender", "amount_tr_sum", (0.1, 0.25, 0.5, 0.75, 0.9))
 
 
 def approx_amount_quantiles_by_offer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of responding purchase amounts per offer type."""
     responses = attribution_tables(spark, data_dir).response
     offers = inputs.offers(spark, data_dir).select(F.col("offerid").alias("received_offer"), "offer_type")
     typed = responses.join(offers, "received_offer", "left")

@@ -43,6 +43,7 @@ FROM customer_features WHERE informational_offer_ratio = 1
 
 def discover_segments(spark: SparkSession, data_dir: str, metric: str = seg.DEFAULT_METRIC, condition=None,
                       groups=seg.DEFAULT_GROUPS) -> DataFrame:
+    """Demographic segments of customers meeting a preference condition, with size and mean spending."""
     return seg.discover_segments(customer_features_frame(spark, data_dir), metric, condition, groups)
 
 
@@ -51,6 +52,7 @@ DISCOVER_SEGMENTS_SQL = with_ctes(SEGMENT_CTES, "SELECT * FROM segments")
 
 def top_segments(spark: SparkSession, data_dir: str, metric: str = seg.DEFAULT_METRIC, condition=None,
                  groups=seg.DEFAULT_GROUPS, k: int = seg.DEFAULT_TOP) -> DataFrame:
+    """The ten leading segments for a preference condition."""
     segments = seg.discover_segments(customer_features_frame(spark, data_dir), metric, condition, groups)
     return seg.top_segments(segments, groups, k)
 
@@ -70,6 +72,7 @@ ORDER BY rank LIMIT 10
 
 def segment_marginals(spark: SparkSession, data_dir: str, metric: str = seg.DEFAULT_METRIC, condition=None,
                       groups=seg.DEFAULT_GROUPS) -> DataFrame:
+    """Segment size along each demographic dimension separately."""
     segments = seg.discover_segments(customer_features_frame(spark, data_dir), metric, condition, groups)
     return seg.segment_marginals(segments, groups)
 
@@ -86,6 +89,7 @@ UNION ALL SELECT 'became_member_year', became_member_year, CAST(sum(count) AS BI
 
 
 def preference_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments for each of the seven preference ratios at once."""
     return seg.preference_segment_matrix(customer_features_frame(spark, data_dir))
 
 
@@ -113,6 +117,7 @@ PREFERENCE_SEGMENT_MATRIX_SQL = with_ctes(
 
 def profile_distributions(spark: SparkSession, data_dir: str, columns=dist.DEFAULT_COLUMNS,
                           hue: str = dist.DEFAULT_HUE) -> DataFrame:
+    """Ten-bin histograms of customer feature columns per category."""
     return dist.profile_distributions(customer_features_frame(spark, data_dir), columns, hue)
 
 
@@ -149,6 +154,7 @@ PROFILE_DISTRIBUTIONS_SQL = "WITH " + STATS_CTES.strip() + _histogram_sql(dist.D
 
 def grouped_histogram(spark: SparkSession, data_dir: str, column: str = "amount_tr_mean",
                       hue: str = dist.DEFAULT_HUE) -> DataFrame:
+    """Ten-bin histogram of one customer column per category."""
     return dist.grouped_histogram(customer_features_frame(spark, data_dir), column, hue)
 
 
@@ -160,6 +166,7 @@ GROUPED_HISTOGRAM_SQL = (
 
 def grouped_means(spark: SparkSession, data_dir: str, columns=dist.DEFAULT_COLUMNS,
                   hue: str = dist.DEFAULT_HUE) -> DataFrame:
+    """Mean of each customer feature column per category."""
     return dist.grouped_means(customer_features_frame(spark, data_dir), columns, hue)
 
 
@@ -170,6 +177,7 @@ GROUPED_MEANS_SQL = (
 
 
 def sorted_categories(spark: SparkSession, data_dir: str, hue: str = dist.DEFAULT_HUE) -> DataFrame:
+    """The distinct values of a category column with their sorted position."""
     return dist.sorted_categories(customer_features_frame(spark, data_dir), hue)
 
 

@@ -81,6 +81,7 @@ QUARANTINE_SQL = with_ctes(
 
 
 def received_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts of customers who also purchased, with the offer's catalog attributes."""
     return ev.received_offers(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir))
 
 
@@ -88,6 +89,7 @@ RECEIVED_OFFERS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM received_offers")
 
 
 def viewed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every offer view of the parsed log."""
     return ev.viewed_offers(inputs.parsed_log(spark, data_dir))
 
 
@@ -95,6 +97,7 @@ VIEWED_OFFERS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM viewed_offers")
 
 
 def cohort_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases of customers who received at least one offer."""
     return ev.cohort_transactions(inputs.parsed_log(spark, data_dir))
 
 
@@ -102,6 +105,7 @@ COHORT_TRANSACTIONS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM cohort_transactio
 
 
 def priced_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct completions paired with every purchase of the customer in the completion's hour."""
     return ev.priced_completions(inputs.parsed_log(spark, data_dir))
 
 
@@ -109,6 +113,7 @@ PRICED_COMPLETIONS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM priced_completions
 
 
 def completion_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct completions per customer, hour and offer."""
     return ev.completion_events(inputs.parsed_log(spark, data_dir))
 
 
