@@ -33,3 +33,18 @@ def test_event_scan_is_pruned(spark, data_root):
         # Each branch reads one event-type partition of the staged log and only its columns.
         assert "PartitionFilters: [isnotnull(event" in line and "= offer" in line or "= transaction" in line
         assert "value" not in line.split("ReadSchema:")[1]
+
+
+def test_view_matching_joins_on_time_buckets(spark, data_root):
+    df = attribution_queries.first_valid_views(spark, f"{data_root}/sf0.001")
+    text = plan_text(df)
+    joins = [line for line in text.splitlines() if "Join" in line and "_bucket" in line]
+    assert joins, "the view match must join on (customer, offer, time bucket)"
+    assert "Generate explode(sequence(" in text
+
+
+def test_customer_stats_combine_map_side(spark, data_root):
+    from offerlens.plans import customer_queries
+
+    text = plan_text(customer_queries.customer_stats(spark, f"{data_root}/sf0.001"))
+    assert "partial_count" in text or "partial_sum" in text
