@@ -91,7 +91,8 @@ def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     return found
 
 
-def write_batch_once(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> bool:
+def write_batch_once(spark: SparkSession, df: DataFrame, root: str, batch_id: int,
+                     partition_by: list[str] | None = None) -> bool:
     """Store one batch's rows under ``root/batch_id=<n>/attempt=<random>``.
 
     Skipped when the batch already has a committed attempt, so a batch that is
@@ -100,19 +101,25 @@ def write_batch_once(spark: SparkSession, df: DataFrame, root: str, batch_id: in
     if int(batch_id) in committed_batches(spark, root):
         return False
     path = f"{root.rstrip('/')}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return True
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The rows of every committed batch, with their ``batch_id``; empty when none."""
+    """The rows of every committed batch, with their ``batch_id``; empty when none.
+
+    Partition folders inside an attempt (such as ``_bucket=7``) come back as
+    columns when ``schema`` names them, so filters on them prune folders.
+    """
     paths = sorted(committed_batches(spark, root).items())
     if not paths:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-    # One scan over all committed folders; the batch number comes from the path.
-    df = spark.read.schema(schema).parquet(*[p for _, p in paths])
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)/", 1).cast("int")
-    return df.withColumn("batch_id", batch)
+    # One scan over all committed folders; batch and attempt come from the folder names.
+    df = spark.read.schema(schema).option("basePath", root.rstrip("/")).parquet(*[p for _, p in paths])
+    return df.withColumn("batch_id", F.col("batch_id").cast("int")).drop("attempt")
 
 
 def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
