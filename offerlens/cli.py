@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
-    run.add_argument("--master", default=None)
+    run.add_argument("--master", default=None, help="e.g. local[8]; omit under spark-submit")
     args = parser.parse_args(argv)
 
     queries = available_queries()
@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from offerlens.session import build_session
 
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master, shuffle_partitions=None)
     result = queries[args.query](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

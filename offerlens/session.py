@@ -19,11 +19,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "offerlens",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app_name: str = "offerlens",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the recommended settings.
+
+    ``master=None`` keeps the master chosen by ``spark-submit``, and
+    ``shuffle_partitions=None`` keeps the cluster's setting.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
