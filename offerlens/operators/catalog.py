@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.flags import CHANNELS, channel_flags
+from offerlens.operators.ranking import with_positions
 
 # Columns of the cleaned catalog that describe an offer, in output order.
 OFFER_ATTRIBUTES = [
@@ -35,18 +36,24 @@ class DuplicateOfferError(ValueError):
     """The catalog lists an offer id more than once."""
 
 
-def prepare_offers(catalog: DataFrame, channels=CHANNELS) -> DataFrame:
+def prepare_offers(catalog: DataFrame, channels=CHANNELS, rows: int | None = None) -> DataFrame:
     """Cleaned catalog: offerid, offeridx, reward, difficulty, duration_day,
     offer_type, duration_hour and one 0/1 flag per channel.
 
     ``offeridx`` is the 0-based position of the id in ascending byte order, so
-    it does not depend on file order.  The ordinal needs one global ordering,
-    which is cheap on a table of this size.
+    it does not depend on file order.  For a catalog of known small size
+    (``rows`` up to ``MAX_BROADCAST_OFFERS``, or unknown) one global window
+    numbers it; a larger catalog is numbered by range partitions.
     """
     flags = channel_flags(F.col("channels"), channels)
+    if rows is not None and rows > MAX_BROADCAST_OFFERS:
+        ordinal = F.col("_position") - 1
+        catalog = with_positions(catalog, [F.col("id")], "_position")
+    else:
+        ordinal = F.row_number().over(Window.orderBy(F.col("id"))) - 1
     return catalog.select(
         F.col("id").alias("offerid"),
-        (F.row_number().over(Window.orderBy(F.col("id"))) - 1).cast("int").alias("offeridx"),
+        ordinal.cast("int").alias("offeridx"),
         F.col("reward"),
         F.col("difficulty"),
         F.col("duration").alias("duration_day"),
@@ -77,4 +84,4 @@ def offers_for_join(offers: DataFrame, rows: int) -> DataFrame:
 def load_offers(catalog: DataFrame) -> DataFrame:
     """Checks the raw catalog, cleans it and prepares it for joining."""
     rows = check_catalog(catalog)
-    return offers_for_join(prepare_offers(catalog), rows)
+    return offers_for_join(prepare_offers(catalog, rows=rows), rows)

@@ -81,3 +81,18 @@ def test_parse_and_quarantine_split_the_log(spark):
     viewed = [r for r in kept if r["event"] == "offer viewed"]
     assert viewed[0]["offer"] is None
     assert sorted(r["amount"] for r in kept if r["event"] == "transaction") == [1.5, 3.0, 3.0]
+
+
+def test_large_catalog_ordinal_is_distributed(spark):
+    from offerlens.operators import catalog as cat
+
+    rows = [(f"id{i:05d}", "bogo", 1, 1, 1.0, ["web"]) for i in range(300)]
+    df = spark.createDataFrame(rows, catalog_df(spark).schema).repartition(5)
+    small = {r["offerid"]: r["offeridx"] for r in prepare_offers(df).collect()}
+    saved = cat.MAX_BROADCAST_OFFERS
+    try:
+        cat.MAX_BROADCAST_OFFERS = 10
+        large = {r["offerid"]: r["offeridx"] for r in prepare_offers(df, rows=300).collect()}
+    finally:
+        cat.MAX_BROADCAST_OFFERS = saved
+    assert small == large == {f"id{i:05d}": i for i in range(300)}
