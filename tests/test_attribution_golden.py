@@ -120,3 +120,13 @@ def test_same_result_for_any_partitioning(spark, tables):
     key = ["cid", "received_time", "received_offer", "is_response", "transaction_time", "amount"]
     assert sorted(map(tuple, other.received_response.select(*key).collect()), key=repr) == sorted(
         map(tuple, t.received_response.select(*key).collect()), key=repr)
+
+
+def test_flags_from_summaries_match(spark, tables):
+    from offerlens.streaming import incremental as inc
+
+    parsed, _, t = tables
+    offers = load_offers(catalog_df(spark))
+    got = inc.flagged_from_summary(inc.summarize_events(parsed), offers)
+    assert got.exceptAll(t.received_response).count() == 0
+    assert t.received_response.exceptAll(got).count() == 0

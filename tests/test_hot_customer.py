@@ -93,3 +93,19 @@ def test_hot_customer_holds_a_third(spark, hot_dir):
     rows = spark.read.parquet(f"{hot_dir}/offer_events.parquet")
     share = rows.where("person = 'hot'").count() / rows.count()
     assert share > 0.3
+
+
+def test_flags_from_bounded_summaries_equal_full_flags(spark, hot_dir):
+    from offerlens.plans import inputs
+    from offerlens.streaming import incremental as inc
+
+    parsed = inputs.parsed_log(spark, hot_dir)
+    offers = inputs.offers(spark, hot_dir)
+    summary = inc.summarize_events(parsed)
+    got = inc.flagged_from_summary(summary, offers)
+    expected = inc.flagged_receipts(parsed, offers)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # The busy customer's summary is bounded by hours and offers, not by its rows.
+    hot_rows = parsed.where("cid = 'hot'").count()
+    hot_summary = summary.where("cid = 'hot'").count()
+    assert hot_summary < hot_rows
