@@ -55,7 +55,10 @@ def first_valid_views(received: DataFrame, viewed: DataFrame) -> DataFrame:
 
     Views before the receipt are ignored; one view can serve several receipts.
     """
-    probes = distinct_receipts(received).withColumn("_end", window_end())
+    # Receipt copies need no separate distinct: the match aggregates by all
+    # receipt columns, which collapses them, and saves a shuffle.
+    probes = received.where(F.col("duration_hour").isNotNull()).select(*RECEIPT_COLUMNS) \
+        .withColumn("_end", window_end())
     views = viewed.select("cid", "viewed_offer", "viewed_time").distinct()
     matched = first_in_window(
         probes,

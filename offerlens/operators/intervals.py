@@ -43,8 +43,8 @@ def first_in_window(
 
     ``keys`` pairs a probe column with the event column it must equal.
     ``start`` and ``end`` are probe columns bounding the window, both
-    inclusive.  ``condition`` may refer to probe and event columns.  Probe
-    rows are returned once each, so duplicates should be removed beforehand;
+    inclusive.  ``condition`` may refer to probe and event columns.  The
+    result has one row per distinct probe row (identical probes collapse);
     all probe columns are kept.
     """
     probe_cols = list(probes.columns)
