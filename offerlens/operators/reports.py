@@ -146,16 +146,23 @@ def unknown_offer_events(parsed: DataFrame, catalog_ids: DataFrame) -> DataFrame
 
 
 def completion_reward_check(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Completions per offer whose payload reward disagrees with the catalog."""
+    """Completions per offer whose payload reward disagrees with the catalog.
+
+    Completions are first counted per (offer, reported reward), map-side, so the
+    join with the catalog meets a handful of rows per offer whatever the size of
+    the log, and the join strategy is left to adaptive execution's measured sizes.
+    """
     staged = ev.with_parsed_payload(raw).where(F.col("reason").isNull() & (F.col("event") == ev.COMPLETED))
-    done = staged.select("offer", reward_from_payload(payload_map(F.col("value"))).alias("payload_reward"))
+    done = staged.groupBy(
+        "offer", reward_from_payload(payload_map(F.col("value"))).alias("payload_reward"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
     cat = catalog.select(F.col("id").alias("_id"), F.col("reward").alias("catalog_reward"))
-    joined = done.join(F.broadcast(cat), done["offer"] == cat["_id"], "left")
+    joined = done.join(cat, done["offer"] == cat["_id"], "left")
     bad = F.col("_id").isNull() | F.col("payload_reward").isNull() | (F.col("payload_reward") != F.col("catalog_reward"))
     return joined.groupBy("offer").agg(
-        F.count(F.lit(1)).alias("completions"),
+        F.sum("_n").cast("bigint").alias("completions"),
         F.max("catalog_reward").alias("catalog_reward"),
-        F.count_if(bad).alias("mismatched"),
+        F.sum(F.when(bad, F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("mismatched"),
     )
 
 
