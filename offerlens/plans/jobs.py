@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import attribution as attr
 from offerlens.operators import events as ev
-from offerlens.sources.storage import write_and_reload, write_table
+from offerlens.sources.storage import write_and_reload, write_and_reload_all, write_table
 
 SplitRun = namedtuple("SplitRun", ["path", "received", "viewed", "transaction", "completed", "quarantine"])
 
@@ -24,12 +24,12 @@ def run_split(spark: SparkSession, parsed: DataFrame, quarantine: DataFrame, off
               out_dir: str) -> SplitRun:
     """Writes the four typed event tables of the parsed log and its quarantine under ``out_dir``."""
     tables = ev.split_events(parsed, offers)
-    stored_quarantine = write_and_reload(spark, quarantine, f"{out_dir}/quarantine")
-    received = write_and_reload(spark, tables.received, f"{out_dir}/received")
-    viewed = write_and_reload(spark, tables.viewed, f"{out_dir}/viewed")
-    transaction = write_and_reload(spark, tables.transaction, f"{out_dir}/transaction")
-    completed = write_and_reload(spark, tables.completed, f"{out_dir}/completed")
-    return SplitRun(out_dir, received, viewed, transaction, completed, stored_quarantine)
+    stored = write_and_reload_all(spark, {
+        "quarantine": quarantine, "received": tables.received, "viewed": tables.viewed,
+        "transaction": tables.transaction, "completed": tables.completed,
+    }, out_dir)
+    return SplitRun(out_dir, stored["received"], stored["viewed"], stored["transaction"], stored["completed"],
+                    stored["quarantine"])
 
 
 AttributionRun = namedtuple(

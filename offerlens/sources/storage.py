@@ -18,6 +18,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,20 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
+def write_and_reload_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
+                         parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables under ``out_dir/<name>`` as concurrent Spark jobs.
+
+    The scheduler interleaves the jobs' tasks, so one table's short final
+    stages do not leave the cluster idle while it waits.  Returns each table
+    read back from its stored copy.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        futures = {name: pool.submit(write_and_reload, spark, df, f"{out_dir}/{name}")
+                   for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _fs(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path`` (local, HDFS, object store)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -148,6 +163,7 @@ __all__ = [
     "new_run_dir",
     "write_table",
     "write_and_reload",
+    "write_and_reload_all",
     "committed_batches",
     "write_batch_once",
     "read_batches",
