@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import attribution as attr
 from offerlens.operators import events as ev
-from offerlens.sources.storage import write_and_reload, write_and_reload_all, write_table
+from offerlens.sources.storage import write_and_reload, write_and_reload_all
 
 SplitRun = namedtuple("SplitRun", ["path", "received", "viewed", "transaction", "completed", "quarantine"])
 
@@ -59,12 +59,10 @@ def run_attribution(spark: SparkSession, parsed: DataFrame, offers: DataFrame, o
     credited = write_and_reload(
         spark, attr.purchase_attribution(transactions, conversions), f"{out_dir}/purchase_attribution"
     )
-    responses = write_and_reload(spark, attr.offer_responses(credited), f"{out_dir}/offer_responses")
-    flagged = write_and_reload(spark, attr.flag_receipts(received, responses), f"{out_dir}/attribute_responses")
-    return AttributionRun(out_dir, views, conversions, credited, responses, flagged)
-
-
-def write_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Writes several tables side by side under ``out_dir``."""
-    for name, df in tables.items():
-        write_table(df, f"{out_dir}/{name}")
+    # The responses are a filter of the stored credited purchases, so the
+    # flagged receipts need not wait for them to be written: both run at once.
+    responses = attr.offer_responses(credited)
+    last = write_and_reload_all(spark, {
+        "offer_responses": responses, "attribute_responses": attr.flag_receipts(received, responses),
+    }, out_dir)
+    return AttributionRun(out_dir, views, conversions, credited, last["offer_responses"], last["attribute_responses"])
