@@ -10,7 +10,7 @@ from offerlens.operators.catalog import check_catalog, prepare_offers
 from offerlens.plans import inputs
 from offerlens.plans.base_sql import PARSED_LOG_CTES, SPLIT_CTES, with_ctes
 from offerlens.plans.jobs import run_split
-from offerlens.sources.storage import new_run_dir, write_and_reload
+from offerlens.sources.storage import new_run_dir, write_and_reload, write_and_reload_all
 
 
 def load_offer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +56,13 @@ def load_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed log; the run also writes the quarantine beside it."""
     out = new_run_dir(spark, "event_log")
     staged = write_and_reload(spark, ev.with_parsed_payload(inputs.raw_events(spark, data_dir)), f"{out}/staged")
-    write_and_reload(spark, staged.where("reason IS NOT NULL").select(*ev.RAW_COLUMNS, "reason"),
-                     f"{out}/quarantine")
     parsed = staged.where("reason IS NULL").selectExpr("person AS cid", "event", "time", "offer", "amount",
                                                         "logged_at")
-    return write_and_reload(spark, parsed, f"{out}/parsed")
+    # Both are filters of the stored rows, written side by side.
+    stored = write_and_reload_all(spark, {
+        "quarantine": staged.where("reason IS NOT NULL").select(*ev.RAW_COLUMNS, "reason"), "parsed": parsed,
+    }, out)
+    return stored["parsed"]
 
 
 PARSED_LOG_SQL = with_ctes(
