@@ -123,22 +123,26 @@ def write_batch_once(spark: SparkSession, df: DataFrame, root: str, batch_id: in
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema, after: int | None = None,
+                 upto: int | None = None) -> DataFrame:
     """The rows of every committed batch, with their ``batch_id``; empty when none.
 
-    Partition folders inside an attempt (such as ``_bucket=7``) come back as
-    columns when ``schema`` names them, so filters on them prune folders.
+    ``after`` and ``upto`` keep only batches with ``after < batch_id <= upto``;
+    folders outside the range are not read.  Partition folders inside an
+    attempt (such as ``_bucket=7``) come back as columns when ``schema`` names
+    them, so filters on them prune folders.
     """
-    paths = sorted(committed_batches(spark, root).items())
+    paths = sorted((b, p) for b, p in committed_batches(spark, root).items()
+                   if (after is None or b > after) and (upto is None or b <= upto))
     if not paths:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-    # One scan over all committed folders; batch and attempt come from the folder names.
+    # One scan over the chosen folders; batch and attempt come from the folder names.
     df = spark.read.schema(schema).option("basePath", root.rstrip("/")).parquet(*[p for _, p in paths])
     return df.withColumn("batch_id", F.col("batch_id").cast("int")).drop("attempt")
 
 
-def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest version of every key of a change log read by ``read_batches``.
+def newest_versions(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of the newest batch of every key, keeping ``batch_id``.
 
     The newest batch that touched a key holds its full current rows (one or
     several rows per key, or a single marker row the caller filters out).
@@ -154,10 +158,69 @@ def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
         cond = c if cond is None else cond & c
     return (
         changes.join(renamed, cond & (changes["batch_id"] == renamed["_newest"]))
-        .drop("batch_id", "_newest", *[f"_n_{k}" for k in keys])
+        .drop("_newest", *[f"_n_{k}" for k in keys])
     )
 
 
+def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest version of every key of a change log read by ``read_batches``."""
+    return newest_versions(changes, keys).drop("batch_id")
+
+
+def committed_snapshots(spark: SparkSession, root: str) -> dict[int, str]:
+    """Last covered batch -> folder of one committed snapshot of a change log under ``root``."""
+    fs, _ = _fs(spark, root)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_snapshot/upto=*/attempt=*/_SUCCESS")
+    found: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath().getParent().toString()
+        upto = int(folder.rstrip("/").split("/")[-2].split("=", 1)[1])
+        if upto not in found or folder < found[upto]:
+            found[upto] = folder
+    return found
+
+
+def _changes(spark: SparkSession, root: str, schema, upto: int | None = None) -> DataFrame:
+    """The newest snapshot's rows (with their batch ids) and the batches after it."""
+    snapshots = committed_snapshots(spark, root)
+    base = max((u for u in snapshots if upto is None or u <= upto), default=None)
+    later = read_batches(spark, root, schema, after=base, upto=upto)
+    if base is None:
+        return later
+    snapshot_schema = later.schema
+    return spark.read.schema(snapshot_schema).parquet(snapshots[base]).unionByName(later)
+
+
+def read_changes(spark: SparkSession, root: str, schema, keys: list[str]) -> DataFrame:
+    """The current table of a change log: the newest version of every key.
+
+    Starts from the newest compacted snapshot, so the cost of a read follows
+    the number of keys plus the batches since the last compaction, not the
+    whole life of the log.
+    """
+    return latest_by_key(_changes(spark, root, schema), keys)
+
+
+def compact_changes(spark: SparkSession, root: str, schema, keys: list[str]) -> int | None:
+    """Store the newest version of every key, as of the newest committed batch, as a snapshot.
+
+    Batches stay where they are; later reads start from the snapshot and the
+    batches after it.  Returns the last batch the snapshot covers (None when
+    nothing is committed).  Run it when no batch up to that number is still
+    being written, e.g. between streaming runs.  A snapshot already committed
+    for that batch is not written again.
+    """
+    batches = committed_batches(spark, root)
+    if not batches:
+        return None
+    upto = max(batches)
+    if upto in committed_snapshots(spark, root):
+        return upto
+    rows = newest_versions(_changes(spark, root, schema, upto=upto), keys)
+    rows.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_snapshot/upto={upto}/attempt={uuid.uuid4().hex[:12]}")
+    return upto
+
+
 __all__ = [
     "shared_dir",
     "new_run_dir",
@@ -167,5 +230,9 @@ __all__ = [
     "committed_batches",
     "write_batch_once",
     "read_batches",
+    "newest_versions",
     "latest_by_key",
+    "committed_snapshots",
+    "read_changes",
+    "compact_changes",
 ]

@@ -15,10 +15,18 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.money import money_sum
 from offerlens.operators import events as ev
-from offerlens.sources.storage import latest_by_key, read_batches, write_batch_once
+from offerlens.sources.storage import compact_changes, read_changes, write_batch_once
 
 HOURS_PER_DAY = 24
 
+# Stored schema and key of each live table's change log.
+LIVE_TABLES = {
+    "hourly_event_counts": ("time bigint, event string, events bigint, amount_sum double", ["time", "event"]),
+    "customer_spend": ("cid string, purchases bigint, spend double, first_time bigint, last_time bigint", ["cid"]),
+    "offer_funnel_by_day": ("offer string, day bigint, received bigint, viewed bigint, completed bigint",
+                            ["offer", "day"]),
+}
+
 
 def _merge_into(changes_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -48,8 +56,8 @@ def start_hourly_event_counts(parsed_stream, changes_dir, checkpoint_dir, availa
 
 
 def read_hourly_event_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
-    schema = "time bigint, event string, events bigint, amount_sum double"
-    return latest_by_key(read_batches(spark, changes_dir, schema), ["time", "event"]).select(
+    schema, keys = LIVE_TABLES["hourly_event_counts"]
+    return read_changes(spark, changes_dir, schema, keys).select(
         "time", "event", "events", "amount_sum")
 
 
@@ -76,8 +84,8 @@ def start_customer_spend(raw_stream, changes_dir, checkpoint_dir, available_now=
 
 
 def read_customer_spend(spark: SparkSession, changes_dir: str) -> DataFrame:
-    schema = "cid string, purchases bigint, spend double, first_time bigint, last_time bigint"
-    return latest_by_key(read_batches(spark, changes_dir, schema), ["cid"]).select(
+    schema, keys = LIVE_TABLES["customer_spend"]
+    return read_changes(spark, changes_dir, schema, keys).select(
         "cid", "purchases", "spend", "first_time", "last_time")
 
 
@@ -97,6 +105,12 @@ def start_offer_funnel_by_day(parsed_stream, changes_dir, checkpoint_dir, availa
 
 
 def read_offer_funnel_by_day(spark: SparkSession, changes_dir: str) -> DataFrame:
-    schema = "offer string, day bigint, received bigint, viewed bigint, completed bigint"
-    return latest_by_key(read_batches(spark, changes_dir, schema), ["offer", "day"]).select(
+    schema, keys = LIVE_TABLES["offer_funnel_by_day"]
+    return read_changes(spark, changes_dir, schema, keys).select(
         "offer", "day", "received", "viewed", "completed")
+
+
+def compact_live(spark: SparkSession, changes_dir: str, table: str) -> int | None:
+    """Snapshots a live table's current rows (see ``compact_changes``); run between streaming runs."""
+    schema, keys = LIVE_TABLES[table]
+    return compact_changes(spark, changes_dir, schema, keys)

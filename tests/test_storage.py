@@ -1,8 +1,11 @@
-"""Writing several tables of one job side by side."""
+"""Writing several tables of one job side by side, and compacting change logs."""
 
 import pytest
 
-from offerlens.sources.storage import new_run_dir, write_and_reload_all
+from offerlens.sources.storage import (
+    committed_snapshots, compact_changes, latest_by_key, new_run_dir, read_batches, read_changes, write_and_reload_all,
+    write_batch_once,
+)
 
 
 def test_concurrent_writes_store_every_table_whole(spark):
@@ -26,3 +29,59 @@ def test_concurrent_writes_never_overwrite(spark):
     with pytest.raises(Exception):
         write_and_reload_all(spark, {"t": spark.range(5)}, out)
     assert spark.read.parquet(f"{out}/t").count() == 3
+
+
+def _nulls_first(row):
+    return (row[0] is not None, row[0] or "", row[1])
+
+
+def _brute_current(batches):
+    """Newest batch's rows for every key, from plain Python."""
+    newest = {}
+    for batch_id, rows in batches.items():
+        for key, _ in rows:
+            newest[key] = max(newest.get(key, batch_id), batch_id)
+    return sorted(((key, v) for batch_id, rows in batches.items() for key, v in rows if newest[key] == batch_id),
+                  key=_nulls_first)
+
+
+def test_compacted_change_log_reads_like_the_full_log(spark):
+    root = new_run_dir(spark, "storage_test") + "/changes"
+    schema = "k string, v bigint"
+    # Keys: 'a' rewritten after the snapshot, 'b' with two rows in its newest batch, NULL as a key of its
+    # own, 'c' only before the snapshot, 'd' only after it.
+    batches = {
+        0: [("a", 1), ("b", 1), (None, 1), ("c", 1)],
+        1: [("b", 2), ("b", 3), (None, 2)],
+        2: [("a", 4), ("d", 1)],
+        3: [("d", 2), ("d", 3)],
+    }
+
+    def store(ids):
+        for batch_id in ids:
+            write_batch_once(spark, spark.createDataFrame(batches[batch_id], schema), root, batch_id)
+
+    def current():
+        return sorted(((r.k, r.v) for r in read_changes(spark, root, schema, ["k"]).collect()), key=_nulls_first)
+
+    def expected(ids):
+        return _brute_current({i: batches[i] for i in ids})
+
+    store([0, 1])
+    assert compact_changes(spark, root, schema, ["k"]) == 1
+    assert current() == expected([0, 1])
+    store([2, 3])
+    assert current() == expected([0, 1, 2, 3])
+    full = sorted(((r.k, r.v) for r in latest_by_key(read_batches(spark, root, schema), ["k"]).collect()),
+                  key=_nulls_first)
+    assert full == current()
+    assert compact_changes(spark, root, schema, ["k"]) == 3
+    assert compact_changes(spark, root, schema, ["k"]) == 3
+    assert sorted(committed_snapshots(spark, root)) == [1, 3]
+    assert current() == expected([0, 1, 2, 3])
+
+
+def test_compacting_an_empty_log_does_nothing(spark):
+    root = new_run_dir(spark, "storage_test") + "/changes"
+    assert compact_changes(spark, root, "k string, v bigint", ["k"]) is None
+    assert read_changes(spark, root, "k string, v bigint", ["k"]).count() == 0

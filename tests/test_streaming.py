@@ -67,6 +67,9 @@ def test_hourly_counts_do_not_double_count(spark, arriving, tmp_path):
         _arrive(spark, staging, inbox, i)
         live.start_hourly_event_counts(ev.parse_event_log(_inbox_stream(spark, str(inbox))), str(changes),
                                        str(ck)).awaitTermination()
+        if i == 1:
+            # Later reads start from this snapshot plus the batches after it.
+            assert live.compact_live(spark, str(changes), "hourly_event_counts") is not None
     live.start_hourly_event_counts(ev.parse_event_log(_inbox_stream(spark, str(inbox))), str(changes),
                                    str(ck)).awaitTermination()
     got = live.read_hourly_event_counts(spark, str(changes))
@@ -84,6 +87,8 @@ def test_stream_attribution_matches_batch(spark, arriving, tmp_path):
     for i in range(3):
         _arrive(spark, staging, inbox, i)
         inc.start_stream_attribution(_inbox_stream(spark, str(inbox)), keeper, str(tmp_path / "ck")).awaitTermination()
+        if i == 1:
+            assert keeper.compact() is not None
     expected = attr.attribute_responses(ev.parse_event_log(raw), offers).received_response
     assert same(keeper.current(), expected)
 
