@@ -40,17 +40,20 @@ AttributionRun = namedtuple(
 
 
 def run_attribution(spark: SparkSession, parsed: DataFrame, offers: DataFrame, out_dir: str) -> AttributionRun:
-    """Writes the attribution tables in order: first valid views, conversions,
-    credited purchases, responses, flagged receipts.
+    """Writes the attribution tables in order: first valid views with the
+    completion evidence, conversions, credited purchases, responses, flagged receipts.
 
     The event tables it starts from are cheap projections of the parsed log
     (read from its stored copy), so they are not stored again.
     """
     received = ev.received_offers(parsed, offers)
     transactions = ev.cohort_transactions(parsed)
-    evidence = attr.completion_evidence(ev.completion_events(parsed), ev.all_transactions(parsed))
-    views = write_and_reload(spark, attr.first_valid_views(received, ev.viewed_offers(parsed)),
-                             f"{out_dir}/first_valid_views")
+    # The views and the completion evidence do not depend on each other; both are stored side by side.
+    first = write_and_reload_all(spark, {
+        "first_valid_views": attr.first_valid_views(received, ev.viewed_offers(parsed)),
+        "completion_evidence": attr.completion_evidence(ev.completion_events(parsed), ev.all_transactions(parsed)),
+    }, out_dir)
+    views, evidence = first["first_valid_views"], first["completion_evidence"]
     conversions = write_and_reload(
         spark,
         attr.offer_conversions(attr.incentive_funnel(views, evidence), attr.informational_funnel(views, transactions)),
