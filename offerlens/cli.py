@@ -2,10 +2,13 @@
 
     python -m offerlens list
     python -m offerlens run <query> <data_dir> [--out <new folder>] [--show N] [--master local[8]]
+    python -m offerlens compact <live table> <changes_dir> [--master local[8]]
 
 ``run`` writes the result as parquet to ``--out`` (a folder that must not
 exist yet) or prints its first rows.  Jobs that store intermediate tables
-write them under the session's ``spark.checkpoint.dir``.
+write them under the session's ``spark.checkpoint.dir``.  ``compact`` stores a
+snapshot of a live table's change log, so later reads skip the batches before
+it; run it between streaming runs.
 """
 
 from __future__ import annotations
@@ -53,7 +56,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master", default=None, help="e.g. local[8]; omit under spark-submit")
+    compact = sub.add_parser("compact", help="snapshot a live table's change log")
+    compact.add_argument("table")
+    compact.add_argument("changes_dir")
+    compact.add_argument("--master", default=None, help="e.g. local[8]; omit under spark-submit")
     args = parser.parse_args(argv)
+    if args.command == "compact":
+        return _compact(args)
 
     queries = available_queries()
     if args.command == "list":
@@ -73,3 +82,17 @@ def main(argv: list[str] | None = None) -> int:
     else:
         result.show(args.show, truncate=False)
     return 0
+
+
+def _compact(args) -> int:
+    from offerlens.streaming import live
+
+    if args.table not in live.LIVE_TABLES:
+        print(f"unknown live table {args.table!r}; one of {', '.join(sorted(live.LIVE_TABLES))}", file=sys.stderr)
+        return 2
+    from offerlens.session import build_session
+
+    spark = build_session(args.master, shuffle_partitions=None)
+    upto = live.compact_live(spark, args.changes_dir, args.table)
+    print("nothing committed yet" if upto is None else f"snapshot covers batches up to {upto}")
+    return 0
