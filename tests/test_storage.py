@@ -85,3 +85,14 @@ def test_compacting_an_empty_log_does_nothing(spark):
     root = new_run_dir(spark, "storage_test") + "/changes"
     assert compact_changes(spark, root, "k string, v bigint", ["k"]) is None
     assert read_changes(spark, root, "k string, v bigint", ["k"]).count() == 0
+
+
+def test_a_failing_table_fails_the_job_and_leaves_the_others_whole(spark):
+    from pyspark.sql import functions as F
+
+    out = new_run_dir(spark, "storage_test")
+    broken = spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("bad row"))).otherwise(
+        F.col("id")).alias("n"))
+    with pytest.raises(Exception, match="bad row"):
+        write_and_reload_all(spark, {"good": spark.range(100).withColumnRenamed("id", "n"), "broken": broken}, out)
+    assert spark.read.parquet(f"{out}/good").count() == 100
