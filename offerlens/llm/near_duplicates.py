@@ -24,10 +24,12 @@ document; an empty table gives an empty result.  Other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.llm.components import connected_components
@@ -44,8 +46,10 @@ FILTER_BITS = 1 << 23
 UNION_BITS = 1 << 14
 #: Pivots that a family of similar documents is compared with, about.
 PIVOTS = 4
-#: Rows whose shingles are held in memory together.
-ROWS_AT_ONCE = 64
+#: Bytes of text whose shingles are held in memory together, unless one text is longer.
+BYTES_AT_ONCE = 1_000_000
+#: Up to this size, all shingles of a set are counted to find frequent ones; of larger sets, those that may come early.
+COUNTED_WHOLE = 200
 
 
 def bit_filter(values: DataFrame) -> np.ndarray:
@@ -72,19 +76,27 @@ def _early(size: np.ndarray) -> np.ndarray:
 def _texts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Keys, shingle hashes and bounds of a few rows at a time."""
     for part in parts:
-        for at in range(0, part.num_rows, ROWS_AT_ONCE):
-            few = part.slice(at, ROWS_AT_ONCE)
+        lengths = pc.fill_null(pc.binary_length(part.column(1)), 0).to_numpy(zero_copy_only=False)
+        turn = np.cumsum(lengths, dtype=np.int64) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(turn)) + 1), part.num_rows]
+        for start, end in pairwise(cuts):
+            few = part.slice(start, end - start)
             yield few.column(0), *shingle_sets(few.column(1).to_pylist())
 
 
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """A bitmap of the shingles that many documents have among the smallest 30% of their hashes."""
+    """A bitmap of the shingles that many documents have.
+
+    Large sets count with the smallest 30% of their hashes, among which their
+    early shingles are found as long as few of those are frequent.
+    """
 
     def smallest(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, bounds in _texts(parts):
             size = np.diff(bounds)
             rank = np.arange(len(hashes)) - np.repeat(bounds[:-1], size)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[rank < np.repeat(_early(size) * 3 // 2, size)].view(np.int64))], ["v"])
+            counted = np.where(size <= COUNTED_WHOLE, size, _early(size) * 3 // 2)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[rank < np.repeat(counted, size)].view(np.int64))], ["v"])
 
     counted = texts.mapInArrow(smallest, "v long").groupBy("v").agg(F.count("*").alias("n"))
     return bit_filter(counted.where(F.col("n") >= FREQUENT))
@@ -140,26 +152,30 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """Early shingles found in two documents or more: ``token``, ``id``, ``n`` and a ``pivot`` of about its size."""
-    rows = classes.select("id", "n", F.explode("early").alias("token")).withColumn("size_class", F.floor(F.log("n") / F.log(F.lit(1.25))))
+    """Early shingles found in two documents or more: ``token``, its place ``at``, ``id``, ``n`` and a ``pivot`` of about its size."""
+    rows = classes.select("id", "n", F.posexplode("early").alias("at", "token")).withColumn("size_class", F.floor(F.log("n") / F.log(F.lit(1.25))))
     chance = F.xxhash64("id", F.pmod("token", F.lit(PIVOTS)))
-    from pyspark.sql import Window
-
     return (
         rows.withColumn("df", F.count("*").over(Window.partitionBy("token"))).where(F.col("df") > 1)
         .withColumn("pivot", F.first("id").over(Window.partitionBy("token", "size_class").orderBy(chance, "id")))
-        .select("token", "id", "n", "pivot"))
+        .select("token", "at", "id", "n", "pivot"))
 
 
 def _qualifying(postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Documents and the other groups whose token union may cover enough of them: ``id``, ``n``, ``other``."""
     placed = postings.join(groups, "id")
     matrix = placed.groupBy("token", F.col("grp").alias("other")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.first("members").alias("other_members"))
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("at").alias("first_at"), F.first("members").alias("other_members"))
     smaller = (F.col("members") < F.col("other_members")) | ((F.col("members") == F.col("other_members")) & (F.col("grp") < F.col("other")))
     # Of two groups the smaller one asks, so a large group is never listed against every stray document.
+    # Linked sets of n and m shingles have (n + m) * 4/9 or more in common.  From their first
+    # common shingle on, either must still have that many, which late ones rule out.
+    close = F.greatest("least", F.ceil(F.col("n") * PERCENT / 100))
+    share = PERCENT / (100 + PERCENT)
+    enough = (F.col("n") - F.col("at") + 1e-6 >= share * (F.col("n") + close)) & (
+        F.col("most") - F.col("first_at") + 1e-6 >= share * (F.col("n") + F.col("most")))
     asked = placed.join(matrix, "token").where(
-        (F.col("grp") != F.col("other")) & smaller & (100 * F.col("most") >= PERCENT * F.col("n")) & (100 * F.col("n") >= PERCENT * F.col("least"))
+        (F.col("grp") != F.col("other")) & smaller & enough & (100 * F.col("most") >= PERCENT * F.col("n")) & (100 * F.col("n") >= PERCENT * F.col("least"))
     ).select("id", "n", "other").distinct()
     place = F.col("token").bitwiseAND(F.lit(UNION_BITS - 1))
     members = groups.join(asked.select(F.col("other").alias("grp")).distinct(), "grp", "left_semi").join(sets, "id")
