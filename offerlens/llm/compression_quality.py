@@ -72,12 +72,16 @@ def scorer(good: bytes, bad: bytes) -> Scorer:
 
 
 def logistic_weights(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Weights of a logistic regression, found by Newton steps with a slight pull towards zero."""
+    """Weights of a logistic regression, found by Newton steps with a slight pull towards zero.
+
+    Both classes count alike, however many examples each has.
+    """
+    share = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum())) * len(labels)
     weights = np.zeros(features.shape[1])
     pull = 1e-3 * np.eye(len(weights))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        step = np.linalg.solve((features.T * (p * (1 - p) + 1e-6)) @ features + pull, features.T @ (labels - p) - pull @ weights)
+        step = np.linalg.solve((features.T * (share * (p * (1 - p) + 1e-6))) @ features + pull, features.T @ (share * (labels - p)) - pull @ weights)
         weights = weights + step
         if np.abs(step).max() < 1e-8:
             break

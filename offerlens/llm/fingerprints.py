@@ -32,7 +32,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", into
     moves is a fixed number of bytes per text, however long it is.
     """
     hashes = [f"_h{i}" for i in range(BITS // 64)]
-    length = F.least(F.length("_word"), F.lit(LONGEST)).cast("long")
+    length = F.when(F.col("_word").isNotNull(), F.least(F.length("_word"), F.lit(LONGEST))).cast("long")
     word = texts.select(*keys, F.explode_outer(words(F.lower(text_col))).alias("_word")).select(
         *keys, *(F.xxhash64("_word", F.lit(i)).alias(h) for i, h in enumerate(hashes)), F.coalesce(length * length, F.lit(0)).alias("_weight"))
     votes = [F.sum(F.shiftrightunsigned(h, k).bitwiseAND(F.lit(PAIRED)) * F.col("_weight")).alias(f"{h}_{k}") for h in hashes for k in range(32)]

@@ -37,7 +37,7 @@ KINDS = (*PATTERNS, RANDOM)
 #: Rows of text the labelled samples are taken from.
 SAMPLE_ROWS = 200
 #: Mean log-likelihood ratio per transition from which a string counts as random.
-LEAST_RATIO = 2.0
+LEAST_RATIO = 1.0
 ASCII = 128
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
