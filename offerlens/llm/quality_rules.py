@@ -132,6 +132,18 @@ def passes(policy: Policy, prefix: str = "q_") -> Column:
     return F.col(f"{prefix}failed").bitwiseAND(F.lit(policy.mask)) == 0
 
 
+def keep_passing(docs: DataFrame, policy: Policy, text_col: str = "text") -> DataFrame:
+    """The documents, with their own columns only, that fail none of the policy's rules.
+
+    Rows are dropped by exploding an empty list rather than by a filter: Spark
+    moves filters below the columns they read, and would measure each text
+    again for every use of a measurement.
+    """
+    rows = ledger(docs, text_col, "_q_")
+    once = F.explode(F.when(passes(policy, "_q_"), F.array(F.lit(1)))).alias("_once")
+    return rows.select(*docs.columns, once).select(*docs.columns)
+
+
 def ablation(ledger_rows: DataFrame, policy: Policy, prefix: str = "q_") -> DataFrame:
     """Per rule of the policy: documents it fails, and those only it rejects.
 
