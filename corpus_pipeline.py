@@ -19,7 +19,7 @@ from offerlens.sources.storage import new_run_dir, write_and_reload
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the standard quality policy keeps."""
-    return quality_rules.ledger(docs).where(quality_rules.passes(quality_rules.STANDARD)).select(*docs.columns)
+    return quality_rules.keep_passing(docs, quality_rules.STANDARD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
