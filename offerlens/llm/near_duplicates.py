@@ -9,10 +9,14 @@ any order of shingles that is the same for all.  The join works in four steps:
 2. Documents that share an early shingle are compared with a few pivots only;
    the links found divide them into groups of similar documents.
 3. The token-group matrix says which groups hold a shingle.  A document is
-   held against another group only if they share an early shingle, and if the
-   group's token union, kept as a bitmap of fixed size, could cover 80% of it.
+   held against another group only if they share enough early shingles, and if
+   the group's token union, kept as a bitmap, could cover enough of it.
 4. Only groups that qualify are opened, and their members compared.
 
+Bitmaps of two sets bound what they can have in common, at a few hundredths of
+the sets' size.  Whole sets are made again from the texts, and sent to where
+they are compared, only for pairs that this bound lets through.
+
 No step lists all pairs within a group, and no link is lost: every comparison
 left out is either implied by a group or excluded by a bound.
 
@@ -42,8 +46,8 @@ PERCENT = 80
 FREQUENT = 16
 #: Bits of the filters sent to executors (1 MB); wrong hits cost time, never results.
 FILTER_BITS = 1 << 23
-#: Bits of a group's token union.
-UNION_BITS = 1 << 14
+#: Least bits of a set's bitmap for each of its shingles.
+BITS_PER_SHINGLE = 2
 #: Pivots that a family of similar documents is compared with, about.
 PIVOTS = 4
 #: Bytes of text whose shingles are held in memory together, unless one text is longer.
@@ -102,8 +106,22 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
     return bit_filter(counted.where(F.col("n") >= FREQUENT))
 
 
+def _bitmaps(hashes: np.ndarray, owner: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bitmaps of all sets as 64-bit words, and their bounds; each has a power of two of words."""
+    words = 1 << np.ceil(np.log2(np.maximum(size * BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
+    bounds = np.concatenate(([0], np.cumsum(words)))
+    place = hashes & (words[owner] * 64 - 1).astype(np.uint64)
+    bits = np.zeros(bounds[-1], dtype=np.uint64)
+    np.bitwise_or.at(bits, bounds[owner] + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return bits, bounds
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
+
+
 def shingled(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per text: ``id``, ``n``, two numbers that stand for its set, and its ``early`` shingles, frequent ones last."""
+    """Per text: ``id``, ``n``, two numbers that stand for its set, its ``early`` shingles, frequent ones last, and its bitmap ``bits``."""
     sent = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,16 +131,16 @@ def shingled(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             sums = [np.concatenate(([np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt))))) for salt in (1, 2)]
             order = np.lexsort((hashes, _hits(sent.value, hashes), owner))
             early = hashes[order][np.arange(len(hashes)) - np.repeat(bounds[:-1], size) < np.repeat(_early(size), size)]
-            offsets = np.concatenate(([0], np.cumsum(_early(size)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(size.astype(np.int64)), *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(early.view(np.int64)))], ["id", "n", "a", "b", "early"])
+                 _lists(early, np.concatenate(([0], np.cumsum(_early(size))))), _lists(*_bitmaps(hashes, owner, size))],
+                ["id", "n", "a", "b", "early", "bits"])
 
-    return texts.mapInArrow(rows, "id long, n long, a long, b long, early array<long>")
+    return texts.mapInArrow(rows, "id long, n long, a long, b long, early array<long>, bits array<long>")
 
 
 def sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id``, ``n`` and the whole ``tokens`` set of the wanted ids.
+    """``id`` and the whole ``tokens`` set of the wanted ids.
 
     A bitmap drops most other texts before anything is shuffled.
     """
@@ -132,10 +150,9 @@ def sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         for part in parts:
             near = part.filter(pa.array(_hits(sent.value, part.column(0).to_numpy().view(np.uint64))))
             for ids, hashes, bounds in _texts([near]):
-                yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))], ["id", "tokens"])
+                yield pa.RecordBatch.from_arrays([ids, _lists(hashes, bounds)], ["id", "tokens"])
 
-    found = texts.mapInArrow(rows, "id long, tokens array<long>").join(wanted.select("id").distinct(), "id", "left_semi")
-    return found.dropDuplicates(["id"]).select("id", F.size("tokens").alias("n"), "tokens")
+    return texts.mapInArrow(rows, "id long, tokens array<long>").join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
 def _fits(a: Column, b: Column) -> Column:
@@ -143,52 +160,83 @@ def _fits(a: Column, b: Column) -> Column:
     return (100 * F.least(a, b)) >= PERCENT * F.greatest(a, b)
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
+def _coverable(n: Column, bits: Column, union: Column) -> Column:
+    """The most shingles that a set of ``n`` can have in common with those in ``union``.
+
+    Every bit that only the set has stands for a shingle that the union lacks.
+    Of bitmaps of different length, the longer has twice the words of the other.
+    """
+    def missing(word: Column, i: Column) -> Column:
+        folded = F.when(F.size(union) > F.size(bits), F.get(union, i + F.size(bits))).otherwise(F.lit(0))
+        return F.bit_count(word.bitwiseAND(F.bitwise_not(F.get(union, i % F.size(union)).bitwiseOR(folded))))
+
+    return n - F.aggregate(F.transform(bits, missing), F.lit(0), lambda total, x: total + x)
+
+
+def _enough(common: Column, n: Column, m: Column) -> Column:
+    """Whether sets of ``n`` and ``m`` with so many common shingles link."""
+    return (100 + PERCENT) * common >= PERCENT * (n + m)
+
+
+def linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough, stored under ``folder``."""
+    spark = texts.sparkSession
+    left, right = (sketches.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}")) for k in "ab")
+    bounded = pairs.join(left, "a").join(right, "b").where(_fits(F.col("n_a"), F.col("n_b"))).where(
+        _enough(_coverable(F.col("n_a"), F.col("bits_a"), F.col("bits_b")), F.col("n_a"), F.col("n_b")))
+    near = write_and_reload(spark, bounded.select("a", "b", "n_a", "n_b"), f"{folder}/near")
+    sets = write_and_reload(spark, sets_of(texts, near.select(F.explode(F.array("a", "b")).alias("id")).distinct()), f"{folder}/sets")
     left, right = (sets.select(F.col("id").alias(k), F.col("tokens").alias(f"tokens_{k}")) for k in "ab")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    joint = F.size("tokens_a") + F.size("tokens_b") - F.col("common")
-    return pairs.join(left, "a").join(right, "b").withColumn("common", common).where(100 * F.col("common") >= PERCENT * joint).select("a", "b")
+    found = near.join(left, "a").join(right, "b").where(_enough(common, F.col("n_a"), F.col("n_b"))).select("a", "b")
+    return write_and_reload(spark, found, f"{folder}/links")
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """Early shingles found in two documents or more: ``token``, its place ``at``, ``id``, ``n`` and a ``pivot`` of about its size."""
-    rows = classes.select("id", "n", F.posexplode("early").alias("at", "token")).withColumn("size_class", F.floor(F.log("n") / F.log(F.lit(1.25))))
+    """Early shingles found in two documents or more: ``token``, ``id`` and a ``pivot`` of about its size."""
+    rows = classes.select("id", F.floor(F.log("n") / F.log(F.lit(1.25))).cast("int").alias("size_class"), F.explode("early").alias("token"))
     chance = F.xxhash64("id", F.pmod("token", F.lit(PIVOTS)))
     return (
         rows.withColumn("df", F.count("*").over(Window.partitionBy("token"))).where(F.col("df") > 1)
         .withColumn("pivot", F.first("id").over(Window.partitionBy("token", "size_class").orderBy(chance, "id")))
-        .select("token", "at", "id", "n", "pivot"))
+        .select("token", "id", "pivot"))
 
 
-def _qualifying(postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Documents and the other groups whose token union may cover enough of them: ``id``, ``n``, ``other``."""
-    placed = postings.join(groups, "id")
-    matrix = placed.groupBy("token", F.col("grp").alias("other")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.min("at").alias("first_at"), F.first("members").alias("other_members"))
-    smaller = (F.col("members") < F.col("other_members")) | ((F.col("members") == F.col("other_members")) & (F.col("grp") < F.col("other")))
+def _asked(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents and the other groups with which they share enough early shingles: ``id``, ``other``, ``words``.
+
+    A group is held by bitmap length, so that it is compared with documents of about its members' size.
+    """
+    placed = postings.select("token", "id").join(groups.select("id", "n", "grp", "words", "members"), "id")
+    matrix = placed.groupBy("token", F.col("grp").alias("other"), F.col("words").alias("other_words")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.first("members").alias("other_members"))
     # Of two groups the smaller one asks, so a large group is never listed against every stray document.
-    # Linked sets of n and m shingles have (n + m) * 4/9 or more in common.  From their first
-    # common shingle on, either must still have that many, which late ones rule out.
-    close = F.greatest("least", F.ceil(F.col("n") * PERCENT / 100))
-    share = PERCENT / (100 + PERCENT)
-    enough = (F.col("n") - F.col("at") + 1e-6 >= share * (F.col("n") + close)) & (
-        F.col("most") - F.col("first_at") + 1e-6 >= share * (F.col("n") + F.col("most")))
+    smaller = F.struct("members", "grp") < F.struct(F.col("other_members").alias("members"), F.col("other").alias("grp"))
+    n = F.col("n")
     asked = placed.join(matrix, "token").where(
-        (F.col("grp") != F.col("other")) & smaller & enough & (100 * F.col("most") >= PERCENT * F.col("n")) & (100 * F.col("n") >= PERCENT * F.col("least"))
-    ).select("id", "n", "other").distinct()
-    place = F.col("token").bitwiseAND(F.lit(UNION_BITS - 1))
-    members = groups.join(asked.select(F.col("other").alias("grp")).distinct(), "grp", "left_semi").join(sets, "id")
+        (F.col("grp") != F.col("other")) & smaller & (100 * F.col("most") >= PERCENT * n) & (100 * n >= PERCENT * F.col("least"))
+    ).groupBy("id", "n", "other", "other_words").agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
+
+    def lacking(m: Column) -> Column:
+        """Common shingles that a set of ``m`` needs among the early ones: later ones are at most PERCENT of the larger set."""
+        return PERCENT / (100 + PERCENT) * (n + m) - PERCENT / 100 * F.greatest(n, m)
+
+    # Between the smallest and the largest size that fit, the need is lowest at one of the two.
+    low, high = F.greatest(F.col("least"), n * PERCENT / 100), F.least(F.col("most"), n * 100 / PERCENT)
+    return asked.where(F.col("common") + 1e-6 >= F.least(lacking(low), lacking(high))).select("id", "other", F.col("other_words").alias("words"))
+
+
+def _qualifying(asked: DataFrame, groups: DataFrame) -> DataFrame:
+    """The asked groups whose token union may cover enough of the document."""
+    members = groups.join(asked.select(F.col("other").alias("grp"), "words").distinct(), ["grp", "words"], "left_semi")
     unions = (
-        members.select("grp", F.explode("tokens").alias("token")).groupBy("grp", F.shiftright(place, 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(token & 63 as int))")).alias("bits"))
-        .groupBy(F.col("grp").alias("other")).agg(F.collect_list(F.struct("word", "bits")).alias("words")))
-    query = asked.join(sets.select("id", F.explode("tokens").alias("token")), "id").groupBy("id", "n", "other", F.shiftright(place, 6).alias("word")).agg(
-        F.collect_list(F.col("token").bitwiseAND(F.lit(63))).alias("bits"))
-    covered = F.size(F.filter("bits", lambda bit: F.expr("1").isNotNull() & (F.getbit("union_bits", bit) == 1)))
-    flat = unions.select("other", F.explode("words").alias("w")).select("other", F.col("w.word").alias("word"), F.col("w.bits").alias("union_bits"))
-    return query.join(flat, ["other", "word"]).groupBy("id", "n", "other").agg(F.sum(covered).alias("bound")).where(
-        100 * F.col("bound") >= PERCENT * F.col("n")).select("id", "n", "other")
+        members.select("grp", "words", "n", F.posexplode("bits").alias("at", "word"))
+        .groupBy("grp", "words", "at").agg(F.bit_or("word").alias("word"), F.min("n").alias("least"))
+        .groupBy(F.col("grp").alias("other"), "words").agg(
+            F.array_sort(F.collect_list(F.struct("at", "word")))["word"].alias("union_bits"), F.min("least").alias("least")))
+    query = asked.join(groups.select("id", "n", "bits"), "id").join(unions, ["other", "words"])
+    close = F.greatest(F.col("least"), F.col("n") * PERCENT / 100)
+    return query.where(_enough(_coverable(F.col("n"), F.col("bits"), F.col("union_bits")) + 1e-6, F.col("n"), close)).select("id", "other", "words")
 
 
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,23 +245,25 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text_col: st
     folder = new_run_dir(spark, "near_duplicates")
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = write_and_reload(spark, shingled(texts, frequent_shingles(texts)), f"{folder}/shingled")
-    first = F.min("id").alias("id")
-    classes = rows.where(F.col("n") > 0).groupBy("a", "b", "n").agg(first, F.any_value("early").alias("early"))
+    firsts = rows.where(F.col("n") > 0).groupBy("a", "b", "n").agg(F.min("id").alias("id"))
+    classes = rows.join(firsts, ["a", "b", "n", "id"], "left_semi")
     postings = write_and_reload(spark, _postings(classes), f"{folder}/postings")
-    wanted = postings.select("id").distinct()
-    sets = write_and_reload(spark, sets_of(texts, wanted), f"{folder}/sets")
+    sketches = write_and_reload(spark, classes.select("id", "n", "bits").join(
+        postings.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), f"{folder}/sketches")
 
     to_pivot = postings.where(F.col("id") != F.col("pivot")).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = write_and_reload(spark, linked(to_pivot, sets), f"{folder}/pivot_links")
+    links = linked(to_pivot, sketches, texts, f"{folder}/pivots")
     labels = connected_components(links)
-    grouped = wanted.join(labels, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("grp"))
+    grouped = sketches.join(labels, F.col("id") == F.col("node"), "left").select(
+        "id", "n", "bits", F.size("bits").alias("words"), F.coalesce("component", "id").alias("grp"))
     groups = write_and_reload(spark, grouped.join(grouped.groupBy("grp").agg(F.count("*").alias("members")), "grp"), f"{folder}/groups")
 
-    member = groups.join(sets.select("id", "n"), "id").select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("grp").alias("other"))
-    opened = _qualifying(postings, groups, sets).join(member, "other").where(_fits(F.col("n"), F.col("n_b"))).select(F.col("id").alias("a"), "b")
-    more = write_and_reload(spark, linked(opened, sets), f"{folder}/group_links")
+    asked = write_and_reload(spark, _asked(postings, groups), f"{folder}/asked")
+    member = groups.select(F.col("id").alias("b"), F.col("grp").alias("other"), "words")
+    opened = _qualifying(asked, groups).join(member, ["other", "words"]).select(F.col("id").alias("a"), "b")
+    more = linked(opened, sketches, texts, f"{folder}/members")
     final = connected_components(links.unionByName(more)).select(F.col("node").alias("id"), "component")
 
-    known = rows.where(F.col("n") > 0).groupBy("a", "b", "n").agg(first).join(final, "id", "left").select("a", "b", "n", F.coalesce("component", "id").alias("component"))
+    known = firsts.join(final, "id", "left").select("a", "b", "n", F.coalesce("component", "id").alias("component"))
     result = rows.select("id", "n", "a", "b").join(known, ["a", "b", "n"], "left")
     return result.select(F.col("id").cast(docs.schema[key].dataType).alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
