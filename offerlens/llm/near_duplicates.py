@@ -8,9 +8,10 @@ any order of shingles that is the same for all.  The join works in four steps:
    are ordered last, so passages found everywhere seldom make candidates.
 2. Documents that share an early shingle are compared with a few pivots only;
    the links found divide them into groups of similar documents.
-3. The token-group matrix says which groups hold a shingle.  A document is
-   held against another group only if they share enough early shingles, and if
-   the group's token union, kept as a bitmap, could cover enough of it.
+3. The token-group matrix says which groups hold a shingle; large groups are
+   divided into cells.  A document is held against another group only if they
+   share enough early shingles, and if the token union, kept as a bitmap, could
+   cover enough of it.
 4. Only groups that qualify are opened, and their members compared.
 
 Bitmaps of two sets bound what they can have in common, at a few hundredths of
@@ -47,9 +48,9 @@ FREQUENT = 16
 #: Bits of the filters sent to executors (1 MB); wrong hits cost time, never results.
 FILTER_BITS = 1 << 23
 #: Least bits of a set's bitmap for each of its shingles.
-BITS_PER_SHINGLE = 2
-#: Pivots that a family of similar documents is compared with, about.
-PIVOTS = 4
+BITS_PER_SHINGLE = 4
+#: Members of a group whose token union is kept together, about.
+CELL = 32
 #: Bytes of text whose shingles are held in memory together, unless one text is longer.
 BYTES_AT_ONCE = 1_000_000
 #: Up to this size, all shingles of a set are counted to find frequent ones; of larger sets, those that may come early.
@@ -192,30 +193,38 @@ def linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, folder: str)
     return write_and_reload(spark, found, f"{folder}/links")
 
 
-def _postings(classes: DataFrame) -> DataFrame:
-    """Early shingles found in two documents or more: ``token``, ``id`` and a ``pivot`` of about its size."""
+def _shared(classes: DataFrame) -> DataFrame:
+    """Early shingles found in ``df`` documents, two or more: ``token``, ``id``, ``size_class``, ``df``."""
     rows = classes.select("id", F.floor(F.log("n") / F.log(F.lit(1.25))).cast("int").alias("size_class"), F.explode("early").alias("token"))
-    chance = F.xxhash64("id", F.pmod("token", F.lit(PIVOTS)))
-    return (
-        rows.withColumn("df", F.count("*").over(Window.partitionBy("token"))).where(F.col("df") > 1)
-        .withColumn("pivot", F.first("id").over(Window.partitionBy("token", "size_class").orderBy(chance, "id")))
-        .select("token", "id", "pivot"))
+    return rows.withColumn("df", F.count("*").over(Window.partitionBy("token"))).where(F.col("df") > 1)
+
+
+def _to_pivots(shared: DataFrame) -> DataFrame:
+    """Pairs of a document ``a`` and a pivot ``b`` of about its size with a common shingle.
+
+    Of the documents with a shingle, the pivot is the one whose shingles are the most widely shared.
+    Among edited copies that is the least edited, to which the others are nearer than to each other.
+    """
+    central = shared.groupBy("id").agg(F.sum("df").alias("weight"))
+    pivots = shared.join(central, "id").groupBy("token", "size_class").agg(F.min(F.struct(-F.col("weight"), "id"))["id"].alias("b"))
+    return shared.join(pivots, ["token", "size_class"]).where(F.col("id") != F.col("b")).select(F.col("id").alias("a"), "b").distinct()
 
 
 def _asked(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents and the other groups with which they share enough early shingles: ``id``, ``other``, ``words``.
+    """Documents and the other groups with which they share enough early shingles: ``id``, ``other``, ``cell``.
 
-    A group is held by bitmap length, so that it is compared with documents of about its members' size.
+    A group is held in cells of a few members with bitmaps of one length.  The fewer there are, the less their
+    union covers by chance, and a document opens only the cells that could hold one it links with.
     """
-    placed = postings.select("token", "id").join(groups.select("id", "n", "grp", "words", "members"), "id")
-    matrix = placed.groupBy("token", F.col("grp").alias("other"), F.col("words").alias("other_words")).agg(
+    placed = postings.select("token", "id").join(groups.select("id", "n", "grp", "cell", "members"), "id")
+    matrix = placed.groupBy("token", F.col("grp").alias("other"), F.col("cell").alias("other_cell")).agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.first("members").alias("other_members"))
     # Of two groups the smaller one asks, so a large group is never listed against every stray document.
     smaller = F.struct("members", "grp") < F.struct(F.col("other_members").alias("members"), F.col("other").alias("grp"))
     n = F.col("n")
     asked = placed.join(matrix, "token").where(
         (F.col("grp") != F.col("other")) & smaller & (100 * F.col("most") >= PERCENT * n) & (100 * n >= PERCENT * F.col("least"))
-    ).groupBy("id", "n", "other", "other_words").agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
+    ).groupBy("id", "n", "other", "other_cell").agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
 
     def lacking(m: Column) -> Column:
         """Common shingles that a set of ``m`` needs among the early ones: later ones are at most PERCENT of the larger set."""
@@ -223,20 +232,20 @@ def _asked(postings: DataFrame, groups: DataFrame) -> DataFrame:
 
     # Between the smallest and the largest size that fit, the need is lowest at one of the two.
     low, high = F.greatest(F.col("least"), n * PERCENT / 100), F.least(F.col("most"), n * 100 / PERCENT)
-    return asked.where(F.col("common") + 1e-6 >= F.least(lacking(low), lacking(high))).select("id", "other", F.col("other_words").alias("words"))
+    return asked.where(F.col("common") + 1e-6 >= F.least(lacking(low), lacking(high))).select("id", "other", F.col("other_cell").alias("cell"))
 
 
 def _qualifying(asked: DataFrame, groups: DataFrame) -> DataFrame:
     """The asked groups whose token union may cover enough of the document."""
-    members = groups.join(asked.select(F.col("other").alias("grp"), "words").distinct(), ["grp", "words"], "left_semi")
+    members = groups.join(asked.select(F.col("other").alias("grp"), "cell").distinct(), ["grp", "cell"], "left_semi")
     unions = (
-        members.select("grp", "words", "n", F.posexplode("bits").alias("at", "word"))
-        .groupBy("grp", "words", "at").agg(F.bit_or("word").alias("word"), F.min("n").alias("least"))
-        .groupBy(F.col("grp").alias("other"), "words").agg(
+        members.select("grp", "cell", "n", F.posexplode("bits").alias("at", "word"))
+        .groupBy("grp", "cell", "at").agg(F.bit_or("word").alias("word"), F.min("n").alias("least"))
+        .groupBy(F.col("grp").alias("other"), "cell").agg(
             F.array_sort(F.collect_list(F.struct("at", "word")))["word"].alias("union_bits"), F.min("least").alias("least")))
-    query = asked.join(groups.select("id", "n", "bits"), "id").join(unions, ["other", "words"])
+    query = asked.join(groups.select("id", "n", "bits"), "id").join(unions, ["other", "cell"])
     close = F.greatest(F.col("least"), F.col("n") * PERCENT / 100)
-    return query.where(_enough(_coverable(F.col("n"), F.col("bits"), F.col("union_bits")) + 1e-6, F.col("n"), close)).select("id", "other", "words")
+    return query.where(_enough(_coverable(F.col("n"), F.col("bits"), F.col("union_bits")) + 1e-6, F.col("n"), close)).select("id", "other", "cell")
 
 
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,20 +256,21 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text_col: st
     rows = write_and_reload(spark, shingled(texts, frequent_shingles(texts)), f"{folder}/shingled")
     firsts = rows.where(F.col("n") > 0).groupBy("a", "b", "n").agg(F.min("id").alias("id"))
     classes = rows.join(firsts, ["a", "b", "n", "id"], "left_semi")
-    postings = write_and_reload(spark, _postings(classes), f"{folder}/postings")
+    postings = write_and_reload(spark, _shared(classes), f"{folder}/postings")
     sketches = write_and_reload(spark, classes.select("id", "n", "bits").join(
         postings.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), f"{folder}/sketches")
 
-    to_pivot = postings.where(F.col("id") != F.col("pivot")).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = linked(to_pivot, sketches, texts, f"{folder}/pivots")
+    links = linked(_to_pivots(postings), sketches, texts, f"{folder}/pivots")
     labels = connected_components(links)
     grouped = sketches.join(labels, F.col("id") == F.col("node"), "left").select(
-        "id", "n", "bits", F.size("bits").alias("words"), F.coalesce("component", "id").alias("grp"))
-    groups = write_and_reload(spark, grouped.join(grouped.groupBy("grp").agg(F.count("*").alias("members")), "grp"), f"{folder}/groups")
+        "id", "n", "bits", F.coalesce("component", "id").alias("grp"))
+    cell = F.struct(F.size("bits").alias("words"), F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / CELL)).alias("part"))
+    groups = grouped.join(grouped.groupBy("grp").agg(F.count("*").alias("members")), "grp").withColumn("cell", cell)
+    groups = write_and_reload(spark, groups, f"{folder}/groups")
 
     asked = write_and_reload(spark, _asked(postings, groups), f"{folder}/asked")
-    member = groups.select(F.col("id").alias("b"), F.col("grp").alias("other"), "words")
-    opened = _qualifying(asked, groups).join(member, ["other", "words"]).select(F.col("id").alias("a"), "b")
+    member = groups.select(F.col("id").alias("b"), F.col("grp").alias("other"), "cell")
+    opened = _qualifying(asked, groups).join(member, ["other", "cell"]).select(F.col("id").alias("a"), "b")
     more = linked(opened, sketches, texts, f"{folder}/members")
     final = connected_components(links.unionByName(more)).select(F.col("node").alias("id"), "component")
 
