@@ -43,9 +43,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return source_mix.in_mix_order(source_mix.mix(docs)).select(*docs.columns)
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """Documents read from files, with ``place`` and sorted by it: the file's number, its part, and the row in it.
+
+    Spark reads several files in an order of its own, so rows only keep their
+    stored order if their places are read with them.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("int")
+    place = F.struct(number(r"^part-(\d+)").alias("file"), number(r"-c(\d+)\.").alias("part"), F.col("_metadata.row_index").alias("row"))
+    return docs.withColumn("place", place).repartitionByRange("place").sortWithinPartitions("place")
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document and the code points in which the tokens start."""
-    return bpe_codec.encode(docs, tokenizer_file(CODEC_RANKS))
+    """Token ids of every document, the code points in which the tokens start, and its ``place`` in the mix, in that order."""
+    keyed = in_stored_order(docs).select(F.struct("doc_id", "place").alias("key"), "text")
+    return bpe_codec.encode(keyed, tokenizer_file(CODEC_RANKS), key="key").select("key.doc_id", "ids", "offsets", "key.place")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
