@@ -4,8 +4,9 @@ A streaming parser turns a page into lines, one per block of text, and counts
 the tags that came with each.  Lines in navigation, notices, adverts, forms,
 comments and the like are left out by their element.  Among the rest, the
 ratio of text to tags, smoothed by a Gaussian over neighbouring lines, is split
-into two clusters; the regions in which the high cluster lies are content, and
-all their lines are kept, short ones too.
+into two clusters.  The article or main element around the high cluster is
+content, or else the smallest region that holds all of it; every line there is
+kept, short ones too.
 
 Defined results: a NULL or empty page, or one without text, gives an empty
 string; pages are read whole; unclosed elements end with their parent;
@@ -57,11 +58,12 @@ _WORDS = re.compile(r"[a-z]+")
 
 @dataclass
 class Line:
-    """One block's text, the tags seen with it and the regions it lies in, innermost last."""
+    """One block's text, the tags seen with it, the regions it lies in, innermost last, and its outermost article or main element."""
 
     text: str
     tags: int
     regions: list[int]
+    article: int | None
 
 
 class LineParser(HTMLParser):
@@ -84,7 +86,8 @@ class LineParser(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             regions = [number for name, _, number in self.open if name in REGIONS]
-            self.lines.append(Line(text, max(1, self.tags), regions or [0]))
+            article = next((number for name, _, number in self.open if name in ARTICLES), None)
+            self.lines.append(Line(text, max(1, self.tags), [0, *regions], article))
             self.tags = 0
         self.parts = []
 
@@ -153,10 +156,18 @@ def threshold(values: list[float]) -> float:
 
 
 def content_lines(lines: list[Line]) -> list[bool]:
-    """Which lines lie in a region that itself has a line of the high text-to-tag cluster."""
+    """Which lines lie in an article around a line of the high text-to-tag cluster, or in the region common to that cluster.
+
+    Where a page marks its article, dense regions beside it are kept as they are.
+    """
     density = smoothed([len(line.text) / line.tags for line in lines])
     border = threshold(density)
-    chosen = {line.regions[-1] for line, value in zip(lines, density, strict=True) if value >= border}
+    dense = [line for line, value in zip(lines, density, strict=True) if value >= border]
+    if any(line.article is not None for line in dense):
+        chosen = {line.regions[-1] if line.article is None else line.article for line in dense}
+    else:
+        # Regions are numbered in page order, so the innermost common one has the highest number.
+        chosen = {max(set(dense[0].regions).intersection(*(line.regions for line in dense)))}
     return [not chosen.isdisjoint(line.regions) for line in lines]
 
 
