@@ -43,6 +43,12 @@ MARKS = frozenset("""ad ads advert advertisement adverts banner breadcrumb bread
 contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination
 popup promo promoted related reply replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar
 widget""".split())
+#: Words that stand beside a mark in the names of containers, such as ``comments-area``.
+CONTAINERS = frozenset("""area articles bar block box button buttons container content form inline inner items links list outer
+panel posts section signup slot stories unit wrap wrapper""".split())
+NAMES = MARKS | CONTAINERS
+#: Elements whose ids are often made from the words of their own text.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Elements that hold an article's own header, unlike the page's.
 ARTICLES = frozenset(("article", "main"))
 #: Elements that divide a page into regions.
@@ -56,6 +62,20 @@ KERNEL = [w / sum(_BELL) for w in _BELL]
 _WORDS = re.compile(r"[a-z]+")
 
 
+def is_marked(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether an element's class, id or role marks it as outside the article.
+
+    Around an article one word is enough.  Inside one, and for sections, a
+    whole name must be a mark, as ids like ``related-work`` come from headings.
+    """
+    if tag in ("html", "body", *ARTICLES):
+        return False
+    names = [n for name, value in attrs if value and (name in ("class", "role") or (name == "id" and tag not in TITLED)) for n in value.lower().split()]
+    if not in_article and tag != "section":
+        return any(not MARKS.isdisjoint(_WORDS.findall(n)) for n in names)
+    return any(not MARKS.isdisjoint(ws) and NAMES.issuperset(ws) for ws in map(_WORDS.findall, names))
+
+
 @dataclass
 class Line:
     """One block's text, the tags seen with it, the regions it lies in, innermost last, and its outermost article or main element."""
@@ -107,9 +127,8 @@ class LineParser(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        marks = {w for name, value in attrs if name in ("class", "id", "role") and value for w in _WORDS.findall(value.lower())}
-        page_header = tag == "header" and not any(name in ARTICLES for name, _, _ in self.open)
-        outside = tag in OUTSIDE or page_header or (bool(marks & MARKS) and tag not in ("html", "body", *ARTICLES))
+        in_article = any(name in ARTICLES for name, _, _ in self.open)
+        outside = tag in OUTSIDE or (tag == "header" and not in_article) or (bool(attrs) and is_marked(tag, attrs, in_article))
         self.numbered += 1
         self.open.append((tag, self._excluded() or outside, self.numbered))
 
