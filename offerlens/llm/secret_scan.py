@@ -4,7 +4,9 @@ Three patterns find assignments to names like ``token``, access key ids and
 long hexadecimal runs.  Further long strings are judged by two first-order
 Markov models of characters, one of random strings and one of ordinary
 identifiers: a string whose transitions are likelier under the first model is
-reported as kind ``random``.  Both models come from labelled samples.
+reported as kind ``random``.  Where ordinary names before or after a key hide
+it in the average, its own stretch is judged.  Both models come from labelled
+samples.
 
 A span is (kind, start, end) in code points, its end exclusive.
 
@@ -30,7 +32,8 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 #: What the Markov models judge: long runs of the characters of encoded keys.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+LEAST_STRETCH = 20
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{LEAST_STRETCH},}}"
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
@@ -38,6 +41,8 @@ KINDS = (*PATTERNS, RANDOM)
 SAMPLE_ROWS = 200
 #: Mean log-likelihood ratio per transition from which a string counts as random.
 LEAST_RATIO = 1.0
+#: Summed ratio from which a stretch is clearly random, or by its fall clearly over: odds of e^12.
+CLEAR_SUM = 12.0
 ASCII = 128
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
@@ -114,26 +119,88 @@ def transition_ratios(samples: DataFrame) -> list[float]:
     return [log_p(True, chr(a), chr(b)) - log_p(False, chr(a), chr(b)) for a in range(ASCII) for b in range(ASCII)]
 
 
+def _table(ratios: list[float]) -> Column:
+    return F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
+
+
+def _codes(value: Column) -> Column:
+    return F.transform(F.split(value, ""), lambda c: F.ascii(c))
+
+
 def randomness(value: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio of the transitions of an ASCII string of two characters or more."""
-    table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
+    table = _table(ratios)
     total = lambda cs: F.aggregate(
         F.zip_with(cs, F.slice(cs, 2, F.size(cs)), lambda a, b: F.coalesce(F.get(table, a * ASCII + b), F.lit(0.0))),
         F.lit(0.0), lambda x, y: x + y)
-    return let(codes, total) / (F.length(value) - 1)
+    return let(_codes(value), total) / (F.length(value) - 1)
+
+
+def random_stretches(value: Column, ratios: list[float]) -> Column:
+    """Where the summed ratio of an ASCII string rises clearly: structs (starts, end), from each rise's foot to its peak.
+
+    A stretch ends when the sum falls back to its foot or by ``CLEAR_SUM``, and
+    behind an equals sign, which ends a name or pads a key; one still open at
+    the end of the string reaches to that end.  A key's first characters can
+    look ordinary, so ``starts`` also has the places to which the stretch may
+    reach back, furthest first: the end of the last name or stretch, and of the
+    last part cut off by a slash or underscore.
+    """
+    table = _table(ratios)
+    none = F.array().cast("array<struct<starts:array<int>,end:int>>")
+    zero = F.lit(0.0).cast("double")
+
+    def fresh(at: Column, bound: Column, part: Column, done: Column) -> Column:
+        return F.struct(*(c.cast("int").alias(n) for n, c in {"start": at, "bound": bound, "from_part": part, "part": part, "top": at}.items()),
+                        zero.alias("sum"), zero.alias("peak"), done.alias("done"))
+
+    def clear(s: Column, end: Column) -> Column:
+        return (s["peak"] >= CLEAR_SUM) & (end - s["bound"] >= LEAST_STRETCH)
+
+    def closed(s: Column, end: Column) -> Column:
+        starts = F.array(s["bound"], F.greatest(s["bound"], s["from_part"]), s["start"])
+        return F.when(clear(s, end), F.concat(s["done"], F.array(F.struct(starts.alias("starts"), end.cast("int").alias("end"))))).otherwise(s["done"])
+
+    def step(s: Column, t: Column) -> Column:
+        """``t`` is the transition from the character before place ``at`` to the one there."""
+        at, total = t["at"], s["sum"] + t["ratio"]
+        part = F.when(t["parts"], at).otherwise(s["part"])
+        bound = F.when(clear(s, s["top"]), s["top"]).otherwise(s["bound"])
+        return F.when(t["names"], fresh(at, at, at, closed(s, at))).when(
+            (total <= 0) | (total < s["peak"] - CLEAR_SUM), fresh(at, bound, part, closed(s, s["top"]))).otherwise(F.struct(
+                s["start"].alias("start"), s["bound"].alias("bound"), s["from_part"].alias("from_part"), part.cast("int").alias("part"),
+                F.when(total >= s["peak"], at + 1).otherwise(s["top"]).cast("int").alias("top"),
+                total.alias("sum"), F.greatest(total, s["peak"]).alias("peak"), s["done"].alias("done")))
+
+    moves = lambda cs: F.transform(F.slice(cs, 2, F.size(cs)), lambda b, i: let(F.get(cs, i), lambda a: F.struct(
+        (i + 1).alias("at"), F.coalesce(F.get(table, a * ASCII + b), F.lit(0.0)).alias("ratio"),
+        ((a == ord("=")) & (b != ord("="))).alias("names"), a.isin(ord("/"), ord("_")).alias("parts"))))
+    first = F.lit(0)
+    return let(let(_codes(value), moves), lambda ts: F.aggregate(ts, fresh(first, first, first, none), step, lambda s: closed(s, F.length(value))))
 
 
 def add_random_strings(text: Column, spans: Column, ratios: list[float], least_ratio: float = LEAST_RATIO) -> Column:
     """The spans with those of further random strings that overlap none of them."""
-    candidates = _found(text, RANDOM, CANDIDATE, 0, 20)
+    candidates = _found(text, RANDOM, CANDIDATE, 0, LEAST_STRETCH)
+    cut = lambda c: F.substr(text, c["start"] + 1, c["end"] - c["start"])
 
     def fits(c: Column, base: Column) -> Column:
-        value = F.substr(text, c["start"] + 1, c["end"] - c["start"])
         apart = ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-        return apart & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (randomness(value, ratios) >= least_ratio)
+        return apart & (c["end"] - c["start"] >= LEAST_STRETCH) & let(
+            cut(c), lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]") & (randomness(v, ratios) >= least_ratio))
+
+    def parts(c: Column, base: Column) -> Column:
+        """The widest fitting span of every stretch of a run."""
+        spans_of = lambda r: F.transform(r["starts"], lambda at: F.struct(
+            (c["start"] + at).alias("start"), c["kind"].alias("kind"), (c["start"] + r["end"]).alias("end")))
+        widest = F.transform(random_stretches(cut(c), ratios), lambda r: F.get(F.filter(spans_of(r), lambda s: fits(s, base)), F.lit(0)))
+        return F.filter(widest, lambda s: s.isNotNull())
+
+    def judged(c: Column, base: Column) -> Column:
+        """The whole run if it fits, or else those of its stretches that do."""
+        return F.when(fits(c, base), F.array(c)).when(cut(c).rlike("[0-9]"), parts(c, base)).otherwise(F.array().cast(SPAN))
 
-    extra = let(spans, lambda base: F.filter(candidates, lambda c: fits(c, base)))
+    extra = let(spans, lambda base: F.flatten(F.transform(candidates, lambda c: judged(c, base))))
     return F.when(text.rlike(CANDIDATE), F.array_sort(F.concat(spans, extra))).otherwise(spans)
 
 
