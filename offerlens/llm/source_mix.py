@@ -1,11 +1,12 @@
 """Interleaving sources so that every stretch of the corpus has their target weights.
 
-Each source is cut into blocks of equal size.  As in proportionate-fair
-scheduling, block k of a source with weight w is released at time k/w and due
-at (k+1)/w; of the blocks released, the one due first goes next.  At every
-point each source is then less than one block away from its share.  When a
-source is used up, the others share its weight, so every row is placed once
-and none is repeated or dropped.
+Each source is cut into blocks of a few rows, whatever its size.  Sources are
+joined two by two, the lightest first, as in a Huffman tree.  Where two groups
+meet, the first has had its share of the slots so far, rounded, and the other
+the rest, so a block's slot follows from its number alone and every row finds
+its place by itself.  At every point each source is less than two blocks away
+from its share.  When a source is used up, the others share its weight, so
+every row is placed once and none is repeated or dropped.
 
 Defined results: a NULL source is a source of its own; sources without a given
 weight get weight 0 and follow after all others, by name; equal rows get
@@ -15,15 +16,22 @@ through; the new columns replace any of the same name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from bisect import bisect_right
+from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
-from offerlens.llm.words import let
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-#: Blocks the whole corpus is cut into, about; a source's last block may be smaller.
-BLOCKS = 1000
-#: Rows that are put in order together while block borders are found.
+#: Rows of a block, however large the corpus is; a source's last block may be smaller.
+BLOCK_ROWS = 5
+#: Rows that are put in order together.
 CELL_ROWS = 20_000
+#: Shares are whole multiples of 1/UNIT, so that no rounding puts two blocks in one slot.
+UNIT = 1 << 30
+MIX_COLUMNS = ("mix_order", "mix_block", "mix_slot")
 
 
 def tempered_weights(counts: DataFrame, power: float = 0.5) -> DataFrame:
@@ -31,85 +39,116 @@ def tempered_weights(counts: DataFrame, power: float = 0.5) -> DataFrame:
     return counts.select("source", F.pow(F.col("n").cast("double"), F.lit(power)).alias("weight"))
 
 
-def interleave(sources: Column) -> Column:
-    """The order of all blocks: places in ``sources``, an array of structs (n_blocks, weight).
-
-    Time advances by one block divided by the weight of the sources that are
-    not used up, which makes releases and due times those of a full schedule.
-    """
-    empty = F.array().cast("array<int>")
-    slots = F.sequence(F.lit(1), F.aggregate(sources, F.lit(0), lambda n, s: n + s["n_blocks"]))
-    start = F.struct(F.transform(sources, lambda s: F.lit(0)).alias("used"), F.lit(0.0).cast("double").alias("now"), empty.alias("order"))
-
-    def step(state: Column, _: Column) -> Column:
-        waiting = F.filter(
-            F.zip_with(sources, F.transform(state["used"], lambda u, i: F.struct(u.alias("used"), i.alias("at"))), lambda s, u: F.struct(
-                ((u["used"] + 1) / s["weight"]).alias("due"), u["at"].alias("at"), (u["used"] / s["weight"]).alias("released"),
-                s["weight"].alias("weight"), (u["used"] < s["n_blocks"]).alias("left"))), lambda w: w["left"])
+@dataclass
+class Group:
+    """Sources that are laid out as one: their (blocks, weight) by place in the list of sources."""
 
-        def choose(ws: Column) -> Column:
-            now = F.greatest(state["now"], F.array_min(F.transform(ws, lambda w: w["released"])))
-            total = F.aggregate(ws, F.lit(0.0).cast("double"), lambda x, w: x + w["weight"])
-            return let(now, lambda t: F.struct(
-                F.array_min(F.filter(ws, lambda w: w["released"] <= t * (1 + 1e-12) + 1e-12))["at"].alias("at"), (t + 1 / total).alias("now")))
+    members: dict[int, tuple[int, float]]
 
-        return let(let(waiting, choose), lambda c: F.struct(
-            F.transform(state["used"], lambda u, i: F.when(i == c["at"], u + 1).otherwise(u)).alias("used"),
-            c["now"].alias("now"), F.concat(state["order"], F.array(c["at"])).alias("order")))
+    @property
+    def weight(self) -> float:
+        return sum(w for _, w in self.members.values())
 
-    return F.aggregate(slots, start, step, lambda state: state["order"])
+    @property
+    def blocks(self) -> int:
+        return sum(n for n, _ in self.members.values())
 
 
-def schedule(counts: DataFrame, weights: DataFrame, block_rows: int) -> DataFrame:
-    """Per block of a source: ``source``, ``block`` (from 0) and ``slot``, its place in the mix.
+def share_lines(first: Group, both: Group) -> list[tuple[int, int, int]]:
+    """The blocks due to ``first`` after every slot of ``both``, as lines (slot, due, due per slot) in units of 1/UNIT.
 
-    Its size depends on the number of blocks and sources, not on that of rows.
+    A line ends where a source is used up.
+    """
+    ends = sorted({n / w for n, w in both.members.values()})
+    done = lambda group, time: sum(min(n, w * time) for n, w in group.members.values())
+    times = [0.0, *ends]
+    slots, dues = [done(both, t) for t in times], [done(first, t) for t in times]
+
+    def due(slot: int) -> float:
+        i = min(max(bisect_right(slots, slot) - 1, 0), len(slots) - 2)
+        return dues[i] + (dues[i + 1] - dues[i]) * (slot - slots[i]) / (slots[i + 1] - slots[i])
+
+    # The slot in which a source ends has a line of its own, so all others are straight.
+    borders = sorted({0, both.blocks} | {b for s in slots[1:-1] for b in (int(s), int(s) + 1) if b < both.blocks})
+    lines, at = [], 0
+    for start, end in pairwise(borders):
+        rate = min(UNIT, max(0, round((due(end) * UNIT - at) / (end - start))))
+        lines.append((start, at, rate))
+        at += rate * (end - start)
+    return lines
+
+
+def merge_steps(sources: list[tuple[int, float]]) -> list[list[tuple[list[tuple[int, int, int]], int, int]]]:
+    """Per source (blocks, weight): what places its blocks in ever larger groups, up to the whole mix.
+
+    A step has the source's side of the share lines, the blocks of the other
+    side, and 1 for the side that gets the rest.
     """
-    given = weights.select(F.col("source").alias("given_source"), F.col("weight").cast("double").alias("weight"))
-    sized = counts.join(given, F.col("source").eqNullSafe(F.col("given_source")), "left").select(
-        "source", F.ceil(F.col("n") / block_rows).cast("int").alias("n_blocks"), F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight"))
-    one = F.struct("source", "n_blocks", "weight")
-    listed = sized.groupBy((F.col("weight") > 0).alias("weighted")).agg(F.sort_array(F.collect_list(one)).alias("all"))
+    steps: list[list] = [[] for _ in sources]
+    heap = [(w, i, Group({i: (n, w)})) for i, (n, w) in enumerate(sources)]
+    heapify(heap)
+    while len(heap) > 1:
+        (_, i, a), (_, _, b) = heappop(heap), heappop(heap)
+        both = Group(a.members | b.members)
+        lines = share_lines(a, both)
+        rest = [(slot, slot * UNIT - due, UNIT - rate) for slot, due, rate in lines]
+        for group, own, other, strict in ((a, lines, b, 0), (b, rest, a, 1)):
+            for member in group.members:
+                steps[member].append((own, other.blocks, strict))
+        heappush(heap, (both.weight, i, both))
+    return steps
+
+
+#: From a block's number in its source to its slot: the first at whose end its group is due half of that block.
+SLOT = f"""_first + aggregate(_steps, mix_block, (k, s) -> transform(array(k * {UNIT} + {UNIT // 2} + s.strict), due ->
+    transform(array(element_at(filter(s.lines, l -> l.due < due), -1)), l ->
+        least(l.slot + (due - l.due + l.rate - 1) div nullif(l.rate, 0), k + 1 + s.other) - 1)[0])[0])"""
+
+
+def plan(spark: SparkSession, counts: list[Row], weights: dict, block_rows: int, source_type: DataType) -> DataFrame:
+    """One row per source: its number, and what places its blocks.  Its size depends on the number of sources only."""
+    known = [(r["source"], -(-r["n"] // block_rows), max(0.0, weights.get(r["source"]) or 0.0)) for r in counts]
+    mixed = [k for k in known if k[2] > 0]
+    rows = [(source, 0, steps) for (source, _, _), steps in zip(mixed, merge_steps([(n, w) for _, n, w in mixed]), strict=True)]
+    ahead = sum(n for _, n, _ in mixed)
     # Sources without weight are laid out one after the other, behind the mix.
-    in_turn = F.flatten(F.transform("all", lambda s, i: F.array_repeat(i, s["n_blocks"])))
-    placed = listed.select("weighted", "all", F.posexplode(F.when(F.col("weighted"), interleave(F.col("all"))).otherwise(in_turn)).alias("at", "source_at"))
-    order = Window.partitionBy("weighted", "source_at").orderBy("at")
-    mixed = F.sum(F.when(F.col("weight") > 0, F.col("n_blocks")).otherwise(0))
-    ahead = sized.agg(F.coalesce(mixed, F.lit(0)).alias("n")).first()["n"]
-    return placed.select(
-        F.get("all", F.col("source_at"))["source"].alias("source"), (F.row_number().over(order) - 1).alias("block"),
-        (F.col("at") + F.when(F.col("weighted"), F.lit(0)).otherwise(F.lit(ahead))).alias("slot"))
+    for source, n, _ in sorted((k for k in known if k[2] == 0), key=lambda k: (k[0] is not None, k[0])):
+        rows.append((source, ahead, []))
+        ahead += n
+    steps = "array<struct<lines:array<struct<slot:bigint,due:bigint,rate:bigint>>,other:bigint,strict:bigint>>"
+    schema = StructType([StructField("_source", source_type), StructField("_first", LongType()), StructField("_steps", StructType.fromDDL(f"x {steps}")[0].dataType),
+                         StructField("_id", LongType())])
+    return spark.createDataFrame([(*row, i) for i, row in enumerate(rows)], schema)
 
 
-def mix(docs: DataFrame, key: str = "doc_id", source_col: str = "source", weights: DataFrame | None = None, blocks: int = BLOCKS) -> DataFrame:
+def mix(docs: DataFrame, key: str = "doc_id", source_col: str = "source", weights: DataFrame | None = None, blocks: int | None = None,
+        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The documents with ``mix_block``, ``mix_slot`` and ``mix_order``: sorted by slot, then order, they are the mix.
 
-    A row's place inside its source follows its key's hash.  Only hashes are
-    put in order, in cells of bounded size, to find the hash at which each
-    block starts; texts do not move.
+    A row's place inside its source follows its key's hash; rows are put in
+    order in cells of bounded size.  ``blocks`` cuts the corpus into about so
+    many blocks instead of blocks of ``block_rows``.
     """
-    place = F.xxhash64(F.col(key))
-    rows = docs.select(F.col(source_col).alias("source"), place.alias("h"))
-    counts = rows.groupBy("source").agg(F.count("*").alias("n")).persist()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    block_rows = max(1, -(-total // blocks))
+    spark = docs.sparkSession
+    counted = docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("n"))
+    counts = counted.collect()
+    total = sum(r["n"] for r in counts)
+    if blocks is not None:
+        block_rows = max(1, -(-total // blocks))
+    small = spark.createDataFrame(counts, counted.schema)
+    given = {r["source"]: r["weight"] for r in (weights if weights is not None else tempered_weights(small)).select("source", F.col("weight").cast("double")).collect()}
+    sources = plan(spark, counts, given, block_rows, docs.schema[source_col].dataType)
     bits = max(4, (total // CELL_ROWS).bit_length())
-    cells = rows.select("source", "h", F.shiftright("h", 64 - bits).alias("cell"))
-    before = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = cells.groupBy("source", "cell").agg(F.count("*").alias("n")).select(
-        F.col("source").alias("s"), F.col("cell").alias("c"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
-    inside = Window.partitionBy("source", "cell").orderBy("h")
-    ranked = cells.withColumn("rank", F.row_number().over(inside) - 1)
-    starts = ranked.join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("cell") == F.col("c"))).where(
-        (F.col("rank") + F.col("ahead")) % block_rows == 0).select("source", "h")
-    plan = schedule(counts, weights if weights is not None else tempered_weights(counts), block_rows)
-    by_source = starts.groupBy("source").agg(F.sort_array(F.collect_list("h")).alias("_starts")).join(
-        plan.groupBy(F.col("source").alias("p")).agg(F.transform(F.sort_array(F.collect_list(F.struct("block", "slot"))), lambda b: b["slot"]).alias("_slots")),
-        F.col("source").eqNullSafe(F.col("p"))).select(F.col("source").alias("_source"), "_starts", "_slots")
-    # One row per source holding about ``blocks`` numbers in all: small whatever the corpus is.
-    placed = docs.withColumn("mix_order", place).join(F.broadcast(by_source), F.col(source_col).eqNullSafe(F.col("_source")))
-    block = F.size(F.filter("_starts", lambda s: s <= F.col("mix_order"))) - 1
-    return placed.withColumn("mix_block", block).withColumn("mix_slot", F.get("_slots", F.col("mix_block"))).drop("_source", "_starts", "_slots")
+    ids = F.broadcast(sources.select("_source", "_id"))
+    placed = docs.withColumn("mix_order", F.xxhash64(F.col(key))).join(ids, F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source").withColumn(
+        "_cell", F.shiftright("mix_order", 64 - bits))
+    before = Window.partitionBy("_id").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_id", "_cell").agg(F.count("*").alias("n")).select("_id", "_cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_ahead"))
+    rank = F.row_number().over(Window.partitionBy("_id", "_cell").orderBy("mix_order")) - 1
+    ranked = placed.withColumn("_rank", rank).join(offsets, ["_id", "_cell"]).join(F.broadcast(sources.drop("_source")), "_id")
+    block = F.floor((F.col("_rank") + F.col("_ahead")) / block_rows).cast("long")
+    return ranked.withColumn("mix_block", block).withColumn("mix_slot", F.expr(SLOT)).select(
+        *(c for c in docs.columns if c not in MIX_COLUMNS), *MIX_COLUMNS)
 
 
 def in_mix_order(mixed: DataFrame) -> DataFrame:
