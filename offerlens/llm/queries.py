@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import bpe_codec, compression_quality, main_text, near_duplicates, quality_rules, secret_scan, source_mix, token_counts
+from offerlens.llm import bpe_codec, compression_quality, exact_copies, main_text, near_duplicates, quality_rules, secret_scan, source_mix, token_counts
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CODEC_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -76,3 +76,10 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = compression_quality.fold(F.col("doc_id")) == 0
     model = compression_quality.fit(docs, labels.where(~held_out))
     return compression_quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the copy of its text that stays, the number of copies, and a digest of the text."""
+    digest = F.sha2(exact_copies.normalised(F.col("text")), 256)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", digest.alias("text_sha256"))
+    return exact_copies.exact_copies(docs, carry=("text_sha256",)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
