@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import bpe_codec, compression_quality, exact_copies, main_text, near_duplicates, quality_rules, secret_scan, source_mix, token_counts
+from offerlens.llm import bpe_codec, compression_quality, exact_copies, lexical_search, main_text, near_duplicates, quality_rules, secret_scan, source_mix, token_counts
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CODEC_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -83,3 +83,8 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(exact_copies.normalised(F.col("text")), 256)
     docs = table(spark, data_dir, "documents").select("doc_id", "text", digest.alias("text_sha256"))
     return exact_copies.exact_copies(docs, carry=("text_sha256",)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that score highest for the words of each benchmark item."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
