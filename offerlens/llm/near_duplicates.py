@@ -14,6 +14,12 @@ any order of shingles that is the same for all.  The join works in four steps:
    cover enough of it.
 4. Only groups that qualify are opened, and their members compared.
 
+Among many edited copies of one text there are some that link with few others,
+yet share most shingles with all.  Shingles spread over many groups are left
+out of the matrix; the documents that have them are compared by how they differ
+from their common centre, the shingles that most of them have.  Two that both
+differ too much from it can link only if they share some of these differences.
+
 Bitmaps of two sets bound what they can have in common, at a few hundredths of
 the sets' size.  Whole sets are made again from the texts, and sent to where
 they are compared, only for pairs that this bound lets through.
@@ -51,6 +57,8 @@ FILTER_BITS = 1 << 23
 BITS_PER_SHINGLE = 4
 #: Members of a group whose token union is kept together, about.
 CELL = 32
+#: From so many cells on, a shingle is spread over many groups.
+SPREAD = 32
 #: Bytes of text whose shingles are held in memory together, unless one text is longer.
 BYTES_AT_ONCE = 1_000_000
 #: Up to this size, all shingles of a set are counted to find frequent ones; of larger sets, those that may come early.
@@ -122,7 +130,7 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def shingled(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per text: ``id``, ``n``, two numbers that stand for its set, its ``early`` shingles, frequent ones last, and its bitmap ``bits``."""
+    """Per text: ``id``, ``n``, two numbers that stand for its set, its ``early`` shingles, frequent ones after the first ``rare``, and its bitmap ``bits``."""
     sent = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,14 +138,16 @@ def shingled(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             size = np.diff(bounds)
             owner = np.repeat(np.arange(len(size)), size)
             sums = [np.concatenate(([np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt))))) for salt in (1, 2)]
-            order = np.lexsort((hashes, _hits(sent.value, hashes), owner))
+            often = _hits(sent.value, hashes)
+            order = np.lexsort((hashes, often, owner))
+            rare = np.minimum(np.bincount(owner[~often], minlength=len(size)), _early(size))
             early = hashes[order][np.arange(len(hashes)) - np.repeat(bounds[:-1], size) < np.repeat(_early(size), size)]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(size.astype(np.int64)), *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums),
+                [ids, pa.array(size.astype(np.int64)), pa.array(rare.astype(np.int64)), *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums),
                  _lists(early, np.concatenate(([0], np.cumsum(_early(size))))), _lists(*_bitmaps(hashes, owner, size))],
-                ["id", "n", "a", "b", "early", "bits"])
+                ["id", "n", "rare", "a", "b", "early", "bits"])
 
-    return texts.mapInArrow(rows, "id long, n long, a long, b long, early array<long>, bits array<long>")
+    return texts.mapInArrow(rows, "id long, n long, rare long, a long, b long, early array<long>, bits array<long>")
 
 
 def sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -194,9 +204,16 @@ def linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, folder: str)
 
 
 def _shared(classes: DataFrame) -> DataFrame:
-    """Early shingles found in ``df`` documents, two or more: ``token``, ``id``, ``size_class``, ``df``."""
-    rows = classes.select("id", F.floor(F.log("n") / F.log(F.lit(1.25))).cast("int").alias("size_class"), F.explode("early").alias("token"))
-    return rows.withColumn("df", F.count("*").over(Window.partitionBy("token"))).where(F.col("df") > 1)
+    """Early shingles found in ``df`` documents, two or more: ``token``, ``id``, ``size_class``, ``df``.
+
+    Documents with a rare shingle are few and counted where they meet; frequent shingles are counted before they are joined.
+    """
+    size_class = F.floor(F.log("n") / F.log(F.lit(1.25))).cast("int").alias("size_class")
+    rows = classes.select("id", size_class, "rare", F.posexplode("early").alias("at", "token"))
+    few = rows.where("at < rare").withColumn("df", F.count("*").over(Window.partitionBy("token")))
+    many = rows.where("at >= rare")
+    many = many.join(many.groupBy("token").agg(F.count("*").alias("df")), "token")
+    return few.unionByName(many).where(F.col("df") > 1).select("token", "id", "size_class", "df")
 
 
 def _to_pivots(shared: DataFrame) -> DataFrame:
@@ -210,15 +227,21 @@ def _to_pivots(shared: DataFrame) -> DataFrame:
     return shared.join(pivots, ["token", "size_class"]).where(F.col("id") != F.col("b")).select(F.col("id").alias("a"), "b").distinct()
 
 
-def _asked(postings: DataFrame, groups: DataFrame) -> DataFrame:
+def _matrix(placed: DataFrame) -> DataFrame:
+    """The token-group matrix: which cells of which groups hold a shingle, and the sizes of their sets."""
+    return placed.groupBy("token", F.col("grp").alias("other"), F.col("cell").alias("other_cell")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.first("members").alias("other_members"))
+
+
+def _asked(placed: DataFrame, matrix: DataFrame, spread: DataFrame) -> DataFrame:
     """Documents and the other groups with which they share enough early shingles: ``id``, ``other``, ``cell``.
 
     A group is held in cells of a few members with bitmaps of one length.  The fewer there are, the less their
     union covers by chance, and a document opens only the cells that could hold one it links with.
     """
-    placed = postings.select("token", "id").join(groups.select("id", "n", "grp", "cell", "members"), "id")
-    matrix = placed.groupBy("token", F.col("grp").alias("other"), F.col("cell").alias("other_cell")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.first("members").alias("other_members"))
+    # Shingles left out of the matrix may all be common too.
+    unseen = placed.join(spread, "token", "left_semi").groupBy("id").agg(F.count("*").alias("unseen"))
+    placed, matrix = (t.join(spread, "token", "left_anti") for t in (placed, matrix))
     # Of two groups the smaller one asks, so a large group is never listed against every stray document.
     smaller = F.struct("members", "grp") < F.struct(F.col("other_members").alias("members"), F.col("other").alias("grp"))
     n = F.col("n")
@@ -232,7 +255,8 @@ def _asked(postings: DataFrame, groups: DataFrame) -> DataFrame:
 
     # Between the smallest and the largest size that fit, the need is lowest at one of the two.
     low, high = F.greatest(F.col("least"), n * PERCENT / 100), F.least(F.col("most"), n * 100 / PERCENT)
-    return asked.where(F.col("common") + 1e-6 >= F.least(lacking(low), lacking(high))).select("id", "other", F.col("other_cell").alias("cell"))
+    common = F.col("common") + F.coalesce("unseen", F.lit(0))
+    return asked.join(unseen, "id", "left").where(common + 1e-6 >= F.least(lacking(low), lacking(high))).select("id", "other", F.col("other_cell").alias("cell"))
 
 
 def _qualifying(asked: DataFrame, groups: DataFrame) -> DataFrame:
@@ -248,6 +272,41 @@ def _qualifying(asked: DataFrame, groups: DataFrame) -> DataFrame:
     return query.where(_enough(_coverable(F.col("n"), F.col("bits"), F.col("union_bits")) + 1e-6, F.col("n"), close)).select("id", "other", "cell")
 
 
+def _from_centres(placed: DataFrame, spread: DataFrame, texts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Certain links, and pairs that may link, among documents that share a shingle of ``spread``, which names its largest group.
+
+    The centre of such documents is the set of shingles that more than half of them have.  With d the size of the
+    symmetric difference to it, two documents link when d(a, b) <= (n_a + n_b) / 9, at 80%.  With the excess e = d - n / 9:
+
+    - If e_a + e_b <= 0 they link, whatever the differences are.  So all up to a limit link with the one of least excess.
+    - Otherwise they share at least (e_a + e_b) / 2 differences.  Of two documents, the one with less excess therefore
+      has a shared one early among its own, the rarest first.  The other is beyond the limit, or both are in one group.
+    """
+    spark = texts.sparkSession
+    part = 100 + PERCENT, 100 - PERCENT  # excess is kept in whole numbers: 180 d - 20 n
+    members = write_and_reload(spark, placed.join(spread, "token").select("centre", "id").distinct(), f"{folder}/members")
+    rows = write_and_reload(spark, members.join(sets_of(texts, members.select("id").distinct()), "id"), f"{folder}/sets")
+    held = rows.select("centre", F.explode("tokens").alias("token")).groupBy("centre", "token").agg(F.count("*").alias("held"))
+    held = write_and_reload(spark, held.join(rows.groupBy("centre").agg(F.count("*").alias("all")), "centre"), f"{folder}/held")
+    centres = held.where(2 * F.col("held") > F.col("all")).groupBy("centre").agg(F.collect_list("token").alias("common"))
+    common = F.coalesce("common", F.array().cast("array<long>"))
+    apart = rows.join(centres, "centre", "left").select(
+        "centre", "id", F.size("tokens").alias("n"), F.concat(F.array_except("tokens", common), F.array_except(common, "tokens")).alias("apart"))
+    apart = write_and_reload(spark, apart.withColumn("excess", part[0] * F.size("apart") - part[1] * F.col("n")), f"{folder}/apart")
+    nearest = apart.groupBy("centre").agg(F.min(F.struct("excess", "id")).alias("nearest"))
+    known = apart.join(nearest, "centre").withColumn("limit", -F.col("nearest.excess"))
+    certain = known.where((F.col("excess") <= F.col("limit")) & (F.col("id") != F.col("nearest.id"))).select(F.col("id").alias("a"), F.col("nearest.id").alias("b"))
+
+    differences = known.select("centre", "id", "excess", "limit", F.size("apart").alias("d"), F.explode("apart").alias("token")).join(held, ["centre", "token"])
+    rank = F.row_number().over(Window.partitionBy("centre", "id").orderBy(F.least("held", F.col("all") - F.col("held")), "token"))
+    differences = write_and_reload(spark, differences.withColumn("rank", rank).drop("held", "all"), f"{folder}/differences")
+    shared = F.greatest(F.lit(1), F.ceil(F.greatest(2 * F.col("excess"), F.col("excess") + F.col("limit") + 1) / (2 * part[0])))
+    asking = differences.where(F.col("rank") <= F.col("d") - shared + 1).select("centre", "token", F.col("id").alias("a"), F.col("excess").alias("excess_a"))
+    beyond = differences.where(F.col("excess") > F.col("limit")).select("centre", "token", F.col("id").alias("b"), F.col("excess").alias("excess_b"))
+    pairs = asking.join(beyond, ["centre", "token"]).where(F.struct(F.col("excess_a"), F.col("a")) < F.struct(F.col("excess_b"), F.col("b")))
+    return certain, pairs.select("a", "b").distinct()
+
+
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: the key, ``n_shingles`` and ``component_id``, the smallest key that links lead to."""
     spark = docs.sparkSession
@@ -268,10 +327,16 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text_col: st
     groups = grouped.join(grouped.groupBy("grp").agg(F.count("*").alias("members")), "grp").withColumn("cell", cell)
     groups = write_and_reload(spark, groups, f"{folder}/groups")
 
-    asked = write_and_reload(spark, _asked(postings, groups), f"{folder}/asked")
+    placed = write_and_reload(spark, postings.select("token", "id").join(groups.select("id", "n", "grp", "cell", "members"), "id"), f"{folder}/placed")
+    matrix = write_and_reload(spark, _matrix(placed), f"{folder}/matrix")
+    largest = F.max_by("other", F.struct("other_members", "other")).alias("centre")
+    spread = write_and_reload(spark, matrix.groupBy("token").agg(F.count("*").alias("cells"), F.count_distinct("other").alias("grps"), largest)
+                              .where((F.col("cells") >= SPREAD) & (F.col("grps") > 1)).select("token", "centre"), f"{folder}/spread")
+    asked = write_and_reload(spark, _asked(placed, matrix, spread.select("token")), f"{folder}/asked")
     member = groups.select(F.col("id").alias("b"), F.col("grp").alias("other"), "cell")
     opened = _qualifying(asked, groups).join(member, ["other", "cell"]).select(F.col("id").alias("a"), "b")
-    more = linked(opened, sketches, texts, f"{folder}/members")
+    certain, possible = _from_centres(placed, spread, texts, f"{folder}/centres")
+    more = linked(opened.unionByName(possible).distinct(), sketches, texts, f"{folder}/members").unionByName(certain)
     final = connected_components(links.unionByName(more)).select(F.col("node").alias("id"), "component")
 
     known = firsts.join(final, "id", "left").select("a", "b", "n", F.coalesce("component", "id").alias("component"))
