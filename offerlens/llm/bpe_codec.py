@@ -14,16 +14,17 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
-from offerlens.llm.token_pieces import PieceEncoder
+from offerlens.llm.token_pieces import PieceEncoder, batches
 
 #: The split pattern that belongs to the public rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,15 +59,26 @@ class Codec:
             pre_tokenizers.Split(Regex(pattern), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.token = {rank: token for token, rank in ranks.items()}
         self.decimal = {rank: str(rank) for rank in ranks.values()}
-        self.pieces = PieceEncoder(lambda texts: [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(self.pieces(text)))
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token.__getitem__, ids))
-
-    def offsets(self, ids: list[int]) -> list[int]:
+        self.placed = PieceEncoder(lambda pieces: [(ids, self.starts(ids), len(piece)) for piece, ids in zip(pieces, self._ids(pieces), strict=True)])
+        self.listed = PieceEncoder(lambda pieces: [(len(ids), ",".join([self.decimal[i] for i in ids]), self.decode(ids)) for ids in self._ids(pieces)])
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per text its ids, and the code point in which each token starts."""
+        flat = lambda lists: np.fromiter(chain.from_iterable(lists), dtype=np.int32)
+        made = []
+        for pieces in self.placed(texts):
+            ids, starts, lengths = zip(*pieces, strict=True)
+            before = np.cumsum([0, *lengths[:-1]], dtype=np.int32)
+            made.append((flat(ids), flat(starts) + np.repeat(before, [len(i) for i in ids])))
+        return made
+
+    def decode(self, ids: Iterable[int]) -> bytes:
+        return b"".join([self.token[i] for i in ids])
+
+    def starts(self, ids: list[int]) -> list[int]:
         """The code point in which each token starts; tokens that share a split character share its place."""
         starts, at = [], 0
         for token in map(self.token.__getitem__, ids):
@@ -75,6 +87,18 @@ class Codec:
             at += sum(opens)
         return starts
 
+    def round_trip(self, texts: list[str]) -> list[tuple[int, str, str]]:
+        """Per text its number of tokens, and digests of its ids and of the bytes that these decode to.
+
+        A piece's ids are listed and decoded once, however often it occurs.
+        """
+        made = []
+        for pieces in self.listed(texts):
+            ids = ",".join([listed for _, listed, _ in pieces if listed])
+            decoded = b"".join([part for _, _, part in pieces])
+            made.append((sum([n for n, _, _ in pieces]), hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        return made
+
 
 @lru_cache(maxsize=2)
 def codec(content: bytes) -> Codec:
@@ -83,8 +107,8 @@ def codec(content: bytes) -> Codec:
 
 
 def _mapped(rows: DataFrame, key: str, value: str, rank_file: str, columns: dict[str, DataType],
-            result: Callable[[Codec, object], tuple]) -> DataFrame:
-    """The key and, per row, what ``result`` makes of the value column."""
+            result: Callable[[Codec, list], list[tuple]]) -> DataFrame:
+    """The key and, per row, what ``result`` makes of the value column, a few rows at a time."""
     with open(rank_file, "rb") as f:
         content = rows.sparkSession.sparkContext.broadcast(f.read())
     schema = StructType([StructField("key", rows.schema[key].dataType), *(StructField(n, t) for n, t in columns.items())])
@@ -92,10 +116,12 @@ def _mapped(rows: DataFrame, key: str, value: str, rank_file: str, columns: dict
     def mapped(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(content.value)
         for part in parts:
-            # A few rows at a time: ids take more room than the text they came from.
-            for small in (part.slice(at, 256) for at in range(0, part.num_rows, 256)):
-                made = [result(own, v.as_py()) for v in small.column(1)]
-                yield pa.RecordBatch.from_arrays([small.column(0), *map(pa.array, zip(*made, strict=True), types)], ["key", *columns])
+            # Ids take more room than the text they came from.
+            at = 0
+            for values in batches(v or () for v in part.column(1).to_pylist()):
+                made = result(own, values)
+                yield pa.RecordBatch.from_arrays([part.column(0).slice(at, len(values)), *map(pa.array, zip(*made, strict=True), types)], ["key", *columns])
+                at += len(values)
 
     types = [{LongType(): pa.int64(), StringType(): pa.string(), BinaryType(): pa.binary()}.get(t, pa.list_(pa.int32())) for t in columns.values()]
     return rows.select(F.col(key).alias("key"), F.col(value).alias("value")).mapInArrow(mapped, schema).withColumnRenamed("key", key)
@@ -104,17 +130,12 @@ def _mapped(rows: DataFrame, key: str, value: str, rank_file: str, columns: dict
 def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the key, ``ids`` and ``offsets``, the code point in which each token starts."""
     ints = ArrayType(IntegerType())
-
-    def result(own: Codec, text: str | None) -> tuple:
-        ids = own.encode(text or "")
-        return ids, own.offsets(ids)
-
-    return _mapped(docs, key, text_col, rank_file, {"ids": ints, "offsets": ints}, result)
+    return _mapped(docs, key, text_col, rank_file, {"ids": ints, "offsets": ints}, lambda own, texts: own.encode([t or "" for t in texts]))
 
 
 def decode(encoded: DataFrame, rank_file: str, key: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """Per row: the key and ``decoded``, the bytes its ids stand for."""
-    return _mapped(encoded, key, ids_col, rank_file, {"decoded": BinaryType()}, lambda own, ids: (own.decode(ids or []),))
+    return _mapped(encoded, key, ids_col, rank_file, {"decoded": BinaryType()}, lambda own, rows: [(own.decode(ids),) for ids in rows])
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str, key: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,11 +144,5 @@ def round_trip_digests(docs: DataFrame, rank_file: str, key: str = "doc_id", tex
     Ids are digested as decimal numbers joined by commas.  Encoding and
     decoding happen in one pass, so neither ids nor bytes leave the worker.
     """
-
-    def result(own: Codec, text: str | None) -> tuple:
-        ids = own.encode(text or "")
-        listed = ",".join(map(own.decimal.__getitem__, ids)).encode()
-        return len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()
-
     return _mapped(docs, key, text_col, rank_file,
-                   {"n_tokens": LongType(), "ids_sha256": StringType(), "decoded_sha256": StringType()}, result)
+                   {"n_tokens": LongType(), "ids_sha256": StringType(), "decoded_sha256": StringType()}, lambda own, texts: own.round_trip([t or "" for t in texts]))

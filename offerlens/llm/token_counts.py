@@ -19,19 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from offerlens.llm.token_pieces import PieceEncoder
+from offerlens.llm.token_pieces import PieceEncoder, batches
 
 #: Texts with more tokens are flagged.
 MOST_TOKENS = 512
 
 
-def text_counter(file_name: str, content: bytes) -> Callable[[str], int]:
-    """A function that counts the tokens of one text."""
+def text_counter(file_name: str, content: bytes) -> Callable[[list[str]], list[int]]:
+    """A function that counts the tokens of each of several texts."""
     if file_name.endswith(".model"):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        return lambda text: len(model.encode(text, num_threads=1))
+        return lambda texts: [len(model.encode(text, num_threads=1)) for text in texts]
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(content)
@@ -42,9 +42,9 @@ def text_counter(file_name: str, content: bytes) -> Callable[[str], int]:
         return [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     if '"ByteLevel"' not in tokenizer.pre_tokenizer.__getstate__().decode():
-        return lambda text: lengths([text])[0]
-    encoder = PieceEncoder(lengths)
-    return lambda text: sum(encoder(text))
+        return lengths
+    encoder = PieceEncoder(lambda pieces: [(n,) for n in lengths(pieces)])
+    return lambda texts: [sum([n for n, in pieces]) for pieces in encoder(texts)]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text_col: str = "text",
@@ -60,7 +60,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     def counts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = text_counter(tokenizer_file, content.value)
         for part in parts:
-            n_tokens = pa.array([count(t.as_py()) for t in part.column(1)], pa.int64())
+            n_tokens = pa.array([n for texts in batches(part.column(1).to_pylist()) for n in count(texts)], pa.int64())
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), n_tokens], ["key", "n_bytes", "n_tokens"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
