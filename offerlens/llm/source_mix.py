@@ -1,12 +1,13 @@
-"""Interleaving sources so that every stretch of the corpus has their target weights.
+"""Interleaving sources so that every stretch of the corpus has their target weights (Pfair scheduling).
 
-Each source is cut into blocks of a few rows, whatever its size.  Sources are
-joined two by two, the lightest first, as in a Huffman tree.  Where two groups
-meet, the first has had its share of the slots so far, rounded, and the other
-the rest, so a block's slot follows from its number alone and every row finds
-its place by itself.  At every point each source is less than two blocks away
-from its share.  When a source is used up, the others share its weight, so
-every row is placed once and none is repeated or dropped.
+Each source is cut into blocks of a few rows, whatever its size.  A block has a
+release time and a deadline that follow from its number and the source's
+weight, and the earliest deadline goes first.  At every point each source is
+then less than one block away from its share.  With weights as whole slots of a
+period the schedule repeats, so one period is laid out and every row finds its
+place from its block's number by itself.  When a source is used up, the others
+share its weight in a schedule of their own, so every row is placed once and
+none is repeated or dropped.
 
 Defined results: a NULL source is a source of its own; sources without a given
 weight get weight 0 and follow after all others, by name; equal rows get
@@ -16,10 +17,8 @@ through; the new columns replace any of the same name.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from bisect import bisect_left
+from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,8 +28,10 @@ from pyspark.sql.types import DataType, LongType, StructField, StructType
 BLOCK_ROWS = 5
 #: Rows that are put in order together.
 CELL_ROWS = 20_000
-#: Shares are whole multiples of 1/UNIT, so that no rounding puts two blocks in one slot.
-UNIT = 1 << 30
+#: Slots after which the schedule repeats; weights are rounded to whole slots of it.
+PERIOD = 10_000
+#: The schedules of all sources together are sent to every task, PERIOD numbers for each source that ends.
+MOST_SOURCES = 200
 MIX_COLUMNS = ("mix_order", "mix_block", "mix_slot")
 
 
@@ -39,85 +40,81 @@ def tempered_weights(counts: DataFrame, power: float = 0.5) -> DataFrame:
     return counts.select("source", F.pow(F.col("n").cast("double"), F.lit(power)).alias("weight"))
 
 
-@dataclass
-class Group:
-    """Sources that are laid out as one: their (blocks, weight) by place in the list of sources."""
+def shares(weights: list[float]) -> list[int]:
+    """The weights as whole slots of a period, at least one each, that add up to PERIOD."""
+    exact = [w / sum(weights) * PERIOD for w in weights]
+    slots = [max(1, int(e)) for e in exact]
+    while (missing := PERIOD - sum(slots)):
+        step = 1 if missing > 0 else -1
+        # Whoever is furthest from its exact share in that direction, and keeps a slot.
+        i = max((i for i, n in enumerate(slots) if n + step >= 1), key=lambda i: step * (exact[i] - slots[i]))
+        slots[i] += step
+    return slots
 
-    members: dict[int, tuple[int, float]]
 
-    @property
-    def weight(self) -> float:
-        return sum(w for _, w in self.members.values())
+def one_period(slots: list[int]) -> list[list[int]]:
+    """Per source the slots of its blocks in one period.
 
-    @property
-    def blocks(self) -> int:
-        return sum(n for n, _ in self.members.values())
+    Block i of a source with n slots may start at floor(i PERIOD / n) and must
+    be done by ceil((i + 1) PERIOD / n).  Of the blocks that may start, the one
+    with the earliest deadline is next, which always meets all deadlines.
+    """
+    placed: list[list[int]] = [[] for _ in slots]
+    released = [(0, i) for i in range(len(slots))]
+    ready: list[tuple[int, int]] = []
+    for slot in range(PERIOD if slots else 0):
+        while released and released[0][0] <= slot:
+            _, i = heappop(released)
+            heappush(ready, (-(-(len(placed[i]) + 1) * PERIOD // slots[i]), i))
+        _, i = heappop(ready)
+        placed[i].append(slot)
+        if len(placed[i]) < slots[i]:
+            heappush(released, (len(placed[i]) * PERIOD // slots[i], i))
+    return placed
+
+
+def stretches(sources: list[tuple[int, float]]) -> list[list[tuple[int, int, list[int]]]]:
+    """Per source (blocks, weight) its stretches: first block, first slot, and its slots in the period that is repeated.
+
+    A stretch ends where a source is used up; the others then share its weight.
+    """
+    found: list[list] = [[] for _ in sources]
+    used, start = [0] * len(sources), 0
+    while active := [i for i, (n, _) in enumerate(sources) if used[i] < n]:
+        period = dict(zip(active, one_period(shares([sources[i][1] for i in active])), strict=True))
+        for i in active:
+            found[i].append((used[i], start, period[i]))
 
+        def last_slot(i: int) -> int:
+            rounds, at = divmod(sources[i][0] - used[i] - 1, len(period[i]))
+            return rounds * PERIOD + period[i][at]
 
-def share_lines(first: Group, both: Group) -> list[tuple[int, int, int]]:
-    """The blocks due to ``first`` after every slot of ``both``, as lines (slot, due, due per slot) in units of 1/UNIT.
+        length = min(map(last_slot, active)) + 1
+        for i in active:
+            used[i] += length // PERIOD * len(period[i]) + bisect_left(period[i], length % PERIOD)
+        start += length
+    return found
 
-    A line ends where a source is used up.
-    """
-    ends = sorted({n / w for n, w in both.members.values()})
-    done = lambda group, time: sum(min(n, w * time) for n, w in group.members.values())
-    times = [0.0, *ends]
-    slots, dues = [done(both, t) for t in times], [done(first, t) for t in times]
-
-    def due(slot: int) -> float:
-        i = min(max(bisect_right(slots, slot) - 1, 0), len(slots) - 2)
-        return dues[i] + (dues[i + 1] - dues[i]) * (slot - slots[i]) / (slots[i + 1] - slots[i])
-
-    # The slot in which a source ends has a line of its own, so all others are straight.
-    borders = sorted({0, both.blocks} | {b for s in slots[1:-1] for b in (int(s), int(s) + 1) if b < both.blocks})
-    lines, at = [], 0
-    for start, end in pairwise(borders):
-        rate = min(UNIT, max(0, round((due(end) * UNIT - at) / (end - start))))
-        lines.append((start, at, rate))
-        at += rate * (end - start)
-    return lines
-
-
-def merge_steps(sources: list[tuple[int, float]]) -> list[list[tuple[list[tuple[int, int, int]], int, int]]]:
-    """Per source (blocks, weight): what places its blocks in ever larger groups, up to the whole mix.
-
-    A step has the source's side of the share lines, the blocks of the other
-    side, and 1 for the side that gets the rest.
-    """
-    steps: list[list] = [[] for _ in sources]
-    heap = [(w, i, Group({i: (n, w)})) for i, (n, w) in enumerate(sources)]
-    heapify(heap)
-    while len(heap) > 1:
-        (_, i, a), (_, _, b) = heappop(heap), heappop(heap)
-        both = Group(a.members | b.members)
-        lines = share_lines(a, both)
-        rest = [(slot, slot * UNIT - due, UNIT - rate) for slot, due, rate in lines]
-        for group, own, other, strict in ((a, lines, b, 0), (b, rest, a, 1)):
-            for member in group.members:
-                steps[member].append((own, other.blocks, strict))
-        heappush(heap, (both.weight, i, both))
-    return steps
-
-
-#: From a block's number in its source to its slot: the first at whose end its group is due half of that block.
-SLOT = f"""_first + aggregate(_steps, mix_block, (k, s) -> transform(array(k * {UNIT} + {UNIT // 2} + s.strict), due ->
-    transform(array(element_at(filter(s.lines, l -> l.due < due), -1)), l ->
-        least(l.slot + (due - l.due + l.rate - 1) div nullif(l.rate, 0), k + 1 + s.other) - 1)[0])[0])"""
+
+#: From a block's number in its source to its slot, by the stretch it lies in.
+SLOT = f"""transform(array(element_at(filter(_stretches, s -> s.block <= mix_block), -1)), s ->
+    s.slot + (mix_block - s.block) div size(s.places) * {PERIOD} + get(s.places, cast((mix_block - s.block) % size(s.places) as int)))[0]"""
 
 
 def plan(spark: SparkSession, counts: list[Row], weights: dict, block_rows: int, source_type: DataType) -> DataFrame:
     """One row per source: its number, and what places its blocks.  Its size depends on the number of sources only."""
+    if len(counts) > MOST_SOURCES:
+        raise ValueError(f"{len(counts)} sources; group them into {MOST_SOURCES} or fewer first")
     known = [(r["source"], -(-r["n"] // block_rows), max(0.0, weights.get(r["source"]) or 0.0)) for r in counts]
-    mixed = [k for k in known if k[2] > 0]
-    rows = [(source, 0, steps) for (source, _, _), steps in zip(mixed, merge_steps([(n, w) for _, n, w in mixed]), strict=True)]
+    mixed = sorted((k for k in known if k[2] > 0), key=lambda k: (k[0] is not None, k[0]))
+    rows = [(source, parts) for (source, _, _), parts in zip(mixed, stretches([(n, w) for _, n, w in mixed]), strict=True)]
     ahead = sum(n for _, n, _ in mixed)
     # Sources without weight are laid out one after the other, behind the mix.
     for source, n, _ in sorted((k for k in known if k[2] == 0), key=lambda k: (k[0] is not None, k[0])):
-        rows.append((source, ahead, []))
+        rows.append((source, [(0, ahead, list(range(PERIOD)))]))
         ahead += n
-    steps = "array<struct<lines:array<struct<slot:bigint,due:bigint,rate:bigint>>,other:bigint,strict:bigint>>"
-    schema = StructType([StructField("_source", source_type), StructField("_first", LongType()), StructField("_steps", StructType.fromDDL(f"x {steps}")[0].dataType),
-                         StructField("_id", LongType())])
+    parts = StructType.fromDDL("x array<struct<block:bigint,slot:bigint,places:array<int>>>")[0].dataType
+    schema = StructType([StructField("_source", source_type), StructField("_stretches", parts), StructField("_id", LongType())])
     return spark.createDataFrame([(*row, i) for i, row in enumerate(rows)], schema)
 
 
