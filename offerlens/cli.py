@@ -1,7 +1,7 @@
 """Command line: run a named query over a data folder.
 
     python -m offerlens list
-    python -m offerlens run <query> <data_dir> [--out <new folder>] [--show N] [--master local[8]]
+    python -m offerlens run <query> <data_dir> [--param NAME=VALUE] [--out <new folder>] [--show N] [--master local[8]]
     python -m offerlens compact <live table> <changes_dir> [--master local[8]]
 
 ``run`` writes the result as parquet to ``--out`` (a folder that must not
@@ -14,6 +14,7 @@ it; run it between streaming runs.
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import sys
 
@@ -53,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one query")
     run.add_argument("query")
     run.add_argument("data_dir")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="a parameter of the query, e.g. --param metric=bogo_offer_ratio; numbers and lists as in Python")
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master", default=None, help="e.g. local[8]; omit under spark-submit")
@@ -73,10 +76,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.query not in queries:
         print(f"unknown query {args.query!r}; see 'offerlens list'", file=sys.stderr)
         return 2
+    params = dict(map(_parameter, args.param))
+    unknown = set(params) - set(list(inspect.signature(queries[args.query]).parameters)[2:])
+    if unknown:
+        print(f"{args.query} has no parameter {', '.join(sorted(unknown))}", file=sys.stderr)
+        return 2
     from offerlens.session import build_session
 
     spark = build_session(args.master, shuffle_partitions=None)
-    result = queries[args.query](spark, args.data_dir)
+    result = queries[args.query](spark, args.data_dir, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
@@ -84,6 +92,15 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """``name=value`` as a pair; values that are no Python literals stay text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, value
+
+
 def _compact(args) -> int:
     from offerlens.streaming import live
 

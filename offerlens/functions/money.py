@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_TYPE = "decimal(18,6)"
+MONEY_TYPE = "decimal(28,6)"
 
 
 def money_sum(amount: Column) -> Column:

@@ -86,26 +86,26 @@ def _first_purchase(viewed_receipts: DataFrame, evidence: DataFrame, keys) -> Da
     return matched.select(*RECEIPT_COLUMNS, "viewed_time", "transaction_time", "amount")
 
 
-def informational_funnel(views: DataFrame, transactions: DataFrame) -> DataFrame:
+def informational_funnel(views: DataFrame, hourly: DataFrame) -> DataFrame:
     """Viewed informational receipts with their first purchase of the customer
     (any purchase, no completion needed) inside the window and not before the view.
 
-    ``transactions`` are the cohort purchases; the earliest hour with a purchase
-    reaching the difficulty wins, with that hour's largest amount.
+    ``hourly`` is ``hourly_best_purchase`` of all purchases; those of customers
+    without a receipt match nothing.  The earliest hour with a purchase reaching
+    the difficulty wins, with that hour's largest amount.
     """
     probes = views.where(F.col("offer_type") == INFORMATIONAL)
-    return _first_purchase(probes, hourly_best_purchase(transactions), keys=[("cid", "cid")])
+    return _first_purchase(probes, hourly, keys=[("cid", "cid")])
 
 
-def completion_evidence(completions: DataFrame, transactions: DataFrame) -> DataFrame:
+def completion_evidence(completions: DataFrame, best: DataFrame) -> DataFrame:
     """Completions priced by the largest purchase of their customer and hour.
 
     (cid, completed_offer, transaction_time, amount), one row per distinct
     completion that has a purchase in its hour.  This is what the incentive
     funnel needs from the priced completions, without pairing every completion
-    with every purchase of the hour.
+    with every purchase of the hour.  ``best`` is ``hourly_best_purchase`` of all purchases.
     """
-    best = hourly_best_purchase(transactions)
     return completions.join(
         best,
         (completions["cid"] == best["cid"]) & (completions["completed_time"] == best["transaction_time"]),
@@ -147,13 +147,13 @@ def _claim_struct() -> F.Column:
 def purchase_attribution(transactions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Every distinct purchase (cid, transaction_time, amount), credited to at most one offer.
 
-    Claims are reduced to their winner per purchase key, the purchases to their
-    distinct keys; both aggregations hash-partition on the purchase key, so the
-    left join that follows needs no further shuffle.
+    Every claim names a purchase, so purchases and claims are stacked and
+    grouped once: the group is the distinct purchase and its smallest claim the
+    winner.  Copies are combined before the shuffle.
     """
-    winners = conversions.groupBy(*PURCHASE_KEY).agg(F.min(_claim_struct()).alias("claim"))
-    purchases = transactions.select(*PURCHASE_KEY).distinct()
-    best = purchases.join(winners, PURCHASE_KEY, "left")
+    claims = conversions.select(*PURCHASE_KEY, _claim_struct().alias("claim"))
+    unclaimed = transactions.select(*PURCHASE_KEY, F.lit(None).cast(claims.schema["claim"].dataType).alias("claim"))
+    best = unclaimed.unionByName(claims).groupBy(*PURCHASE_KEY).agg(F.min("claim").alias("claim"))
     return best.select(
         *PURCHASE_KEY,
         *[F.col(f"claim.{c}").alias(c) for c in CLAIM_COLUMNS],
@@ -226,9 +226,9 @@ def attribute_responses(parsed: DataFrame, offers: DataFrame) -> AttributionTabl
 
 def attribute_from_tables(received, viewed, transactions, completions, purchases_all) -> AttributionTables:
     views = first_valid_views(received, viewed)
+    hourly = hourly_best_purchase(purchases_all)
     conversions = offer_conversions(
-        incentive_funnel(views, completion_evidence(completions, purchases_all)),
-        informational_funnel(views, transactions),
+        incentive_funnel(views, completion_evidence(completions, hourly)), informational_funnel(views, hourly)
     )
     attribution = purchase_attribution(transactions, conversions)
     responses = offer_responses(attribution)

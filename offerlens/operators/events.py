@@ -75,15 +75,16 @@ def customers_with(parsed: DataFrame, event: str) -> DataFrame:
     return events_of(parsed, event).select("cid").distinct()
 
 
-def received_offers(parsed: DataFrame, offers: DataFrame) -> DataFrame:
+def received_offers(parsed: DataFrame, offers: DataFrame, buyers: DataFrame | None = None) -> DataFrame:
     """Receipts of customers who also purchased, with the catalog attributes.
 
     Unknown or missing offers keep NULL attributes; copies stay copies.
+    ``buyers`` are the customers with a purchase, if they are already stored.
     """
     receipts = events_of(parsed, RECEIVED).select(
         "cid", F.col("time").alias("received_time"), F.col("offer").alias("received_offer")
     )
-    buyers = customers_with(parsed, TRANSACTION)
+    buyers = customers_with(parsed, TRANSACTION) if buyers is None else buyers
     in_cohort = receipts.join(buyers, "cid", "left_semi")
     return enrich_receipts(in_cohort, offers)
 
@@ -108,9 +109,15 @@ def all_transactions(parsed: DataFrame) -> DataFrame:
     )
 
 
-def cohort_transactions(parsed: DataFrame) -> DataFrame:
-    """Purchases of customers who received at least one offer; amounts exact."""
-    recipients = customers_with(parsed, RECEIVED)
+def cohort_transactions(parsed: DataFrame, recipients: DataFrame | None = None) -> DataFrame:
+    """Purchases of customers who received at least one offer; amounts exact.
+
+    ``recipients`` are the customers with a receipt.  Pass a stored table of
+    them where one account may hold much of the log: adaptive execution splits
+    a dominant key only if both sides of the join come straight from a
+    shuffle, not if one is still being aggregated.
+    """
+    recipients = customers_with(parsed, RECEIVED) if recipients is None else recipients
     return all_transactions(parsed).join(recipients, "cid", "left_semi")
 
 
@@ -123,7 +130,7 @@ def completion_events(parsed: DataFrame) -> DataFrame:
     )
 
 
-def priced_completions(parsed: DataFrame) -> DataFrame:
+def priced_completions(parsed: DataFrame, completions: DataFrame | None = None) -> DataFrame:
     """Each distinct completion paired with every purchase of its customer and hour.
 
     A completion with no purchase in its hour keeps one row with NULL
@@ -132,8 +139,10 @@ def priced_completions(parsed: DataFrame) -> DataFrame:
     join, so the many purchases a busy account makes in one hour are spread
     over several tasks.  Completions without a purchase in their hour come from
     an anti-join against the distinct purchase hours, which are few per customer.
+    ``completions`` are the distinct completions, if they are already stored;
+    only then can a busy hour be split.
     """
-    done = completion_events(parsed)
+    done = completion_events(parsed) if completions is None else completions
     tx = all_transactions(parsed)
     key = (done["cid"] == tx["cid"]) & (done["completed_time"] == tx["transaction_time"])
     paired = done.join(tx, key, "inner").select(done["cid"], "completed_offer", "transaction_time", "amount")

@@ -14,30 +14,21 @@ from offerlens.sources.storage import new_run_dir
 
 
 def attribution_tables(spark: SparkSession, data_dir: str) -> attr.AttributionTables:
-    """The attribution over a data folder, as lazy DataFrames."""
-    return attr.attribute_responses(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir))
+    """The stored attribution of a data folder."""
+    return inputs.attribution(spark, data_dir)
 
 
 def first_valid_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct receipt of a known offer with its earliest view inside the validity window."""
-    parsed = inputs.parsed_log(spark, data_dir)
-    received = ev.received_offers(parsed, inputs.offers(spark, data_dir))
-    return attr.first_valid_views(received, ev.viewed_offers(parsed))
+    return attribution_tables(spark, data_dir).received_view
 
 
 FIRST_VALID_VIEWS_SQL = with_ctes(ATTRIBUTION_CTES, "SELECT * FROM first_valid_views")
 
 
-def _views_and_parsed(spark, data_dir):
-    parsed = inputs.parsed_log(spark, data_dir)
-    received = ev.received_offers(parsed, inputs.offers(spark, data_dir))
-    return attr.first_valid_views(received, ev.viewed_offers(parsed)), parsed
-
-
 def informational_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewed informational receipts with their first purchase inside the window, not before the view."""
-    views, parsed = _views_and_parsed(spark, data_dir)
-    return attr.informational_funnel(views, ev.cohort_transactions(parsed))
+    return attribution_tables(spark, data_dir).received_view_comp.where(F.col("offer_type") == attr.INFORMATIONAL)
 
 
 INFORMATIONAL_FUNNEL_SQL = with_ctes(ATTRIBUTION_CTES, "SELECT * FROM informational_funnel")
@@ -45,9 +36,7 @@ INFORMATIONAL_FUNNEL_SQL = with_ctes(ATTRIBUTION_CTES, "SELECT * FROM informatio
 
 def incentive_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewed BOGO and discount receipts with their first completed purchase that alone reaches the difficulty."""
-    views, parsed = _views_and_parsed(spark, data_dir)
-    evidence = attr.completion_evidence(ev.completion_events(parsed), ev.all_transactions(parsed))
-    return attr.incentive_funnel(views, evidence)
+    return attribution_tables(spark, data_dir).received_view_comp.where(F.col("offer_type").isin(*attr.INCENTIVE_TYPES))
 
 
 INCENTIVE_FUNNEL_SQL = with_ctes(ATTRIBUTION_CTES, "SELECT * FROM incentive_funnel")
@@ -137,10 +126,8 @@ HAVING count(*) >= 2
 def unviewed_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incentive receipts completed inside their window without a valid view: rewards paid without influence."""
     parsed = inputs.parsed_log(spark, data_dir)
-    received = ev.received_offers(parsed, inputs.offers(spark, data_dir))
-    views = attr.first_valid_views(received, ev.viewed_offers(parsed))
-    evidence = attr.completion_evidence(ev.completion_events(parsed), ev.all_transactions(parsed))
-    return attr.unviewed_completions(received, views, evidence)
+    evidence = attr.completion_evidence(ev.completion_events(parsed), ev.hourly_best_purchase(ev.all_transactions(parsed)))
+    return attr.unviewed_completions(inputs.received_offers(spark, data_dir), attribution_tables(spark, data_dir).received_view, evidence)
 
 
 UNVIEWED_COMPLETIONS_SQL = with_ctes(

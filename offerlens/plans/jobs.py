@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import attribution as attr
 from offerlens.operators import events as ev
-from offerlens.sources.storage import write_and_reload, write_and_reload_all
+from offerlens.sources.storage import finish_run, write_and_reload, write_and_reload_all
+
+
+def _customer_sets(spark: SparkSession, parsed: DataFrame, out_dir: str, **more: DataFrame) -> dict[str, DataFrame]:
+    """The customers with a receipt and those with a purchase, stored so that joins on them can split a dominant customer."""
+    return write_and_reload_all(spark, {
+        "recipients": ev.customers_with(parsed, ev.RECEIVED), "buyers": ev.customers_with(parsed, ev.TRANSACTION), **more}, out_dir)
+
 
 SplitRun = namedtuple("SplitRun", ["path", "received", "viewed", "transaction", "completed", "quarantine"])
 
@@ -23,20 +30,19 @@ SplitRun = namedtuple("SplitRun", ["path", "received", "viewed", "transaction",
 def run_split(spark: SparkSession, parsed: DataFrame, quarantine: DataFrame, offers: DataFrame,
               out_dir: str) -> SplitRun:
     """Writes the four typed event tables of the parsed log and its quarantine under ``out_dir``."""
-    tables = ev.split_events(parsed, offers)
+    sets = _customer_sets(spark, parsed, out_dir, completions=ev.completion_events(parsed))
     stored = write_and_reload_all(spark, {
-        "quarantine": quarantine, "received": tables.received, "viewed": tables.viewed,
-        "transaction": tables.transaction, "completed": tables.completed,
+        "quarantine": quarantine, "received": ev.received_offers(parsed, offers, sets["buyers"]), "viewed": ev.viewed_offers(parsed),
+        "transaction": ev.cohort_transactions(parsed, sets["recipients"]), "completed": ev.priced_completions(parsed, sets["completions"]),
     }, out_dir)
+    finish_run(spark, out_dir)
     return SplitRun(out_dir, stored["received"], stored["viewed"], stored["transaction"], stored["completed"],
                     stored["quarantine"])
 
 
-AttributionRun = namedtuple(
-    "AttributionRun",
-    ["path", "first_valid_views", "offer_conversions", "purchase_attribution", "offer_responses",
-     "attribute_responses"],
-)
+#: The stored tables of an attribution run, in the order of ``AttributionTables``.
+ATTRIBUTION_TABLES = ["first_valid_views", "offer_conversions", "purchase_attribution", "offer_responses", "attribute_responses"]
+AttributionRun = namedtuple("AttributionRun", ["path", *ATTRIBUTION_TABLES])
 
 
 def run_attribution(spark: SparkSession, parsed: DataFrame, offers: DataFrame, out_dir: str) -> AttributionRun:
@@ -46,17 +52,19 @@ def run_attribution(spark: SparkSession, parsed: DataFrame, offers: DataFrame, o
     The event tables it starts from are cheap projections of the parsed log
     (read from its stored copy), so they are not stored again.
     """
-    received = ev.received_offers(parsed, offers)
-    transactions = ev.cohort_transactions(parsed)
+    # Each customer's largest purchase per hour is all the funnels need, however many the customer made.
+    sets = _customer_sets(spark, parsed, out_dir, hourly_purchases=ev.hourly_best_purchase(ev.all_transactions(parsed)))
+    received, hourly = ev.received_offers(parsed, offers, sets["buyers"]), sets["hourly_purchases"]
+    transactions = ev.cohort_transactions(parsed, sets["recipients"])
     # The views and the completion evidence do not depend on each other; both are stored side by side.
     first = write_and_reload_all(spark, {
         "first_valid_views": attr.first_valid_views(received, ev.viewed_offers(parsed)),
-        "completion_evidence": attr.completion_evidence(ev.completion_events(parsed), ev.all_transactions(parsed)),
+        "completion_evidence": attr.completion_evidence(ev.completion_events(parsed), hourly),
     }, out_dir)
     views, evidence = first["first_valid_views"], first["completion_evidence"]
     conversions = write_and_reload(
         spark,
-        attr.offer_conversions(attr.incentive_funnel(views, evidence), attr.informational_funnel(views, transactions)),
+        attr.offer_conversions(attr.incentive_funnel(views, evidence), attr.informational_funnel(views, hourly)),
         f"{out_dir}/offer_conversions",
     )
     credited = write_and_reload(
@@ -68,4 +76,5 @@ def run_attribution(spark: SparkSession, parsed: DataFrame, offers: DataFrame, o
     last = write_and_reload_all(spark, {
         "offer_responses": responses, "attribute_responses": attr.flag_receipts(received, responses),
     }, out_dir)
+    finish_run(spark, out_dir)
     return AttributionRun(out_dir, views, conversions, credited, last["offer_responses"], last["attribute_responses"])

@@ -185,7 +185,7 @@ UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(extra), 0) AS BIGINT) FROM co
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: purchase hours, first and last, and the mean and largest gap between them."""
-    return rep.purchase_gaps(ev.cohort_transactions(inputs.parsed_log(spark, data_dir)))
+    return rep.purchase_gaps(inputs.cohort_transactions(spark, data_dir))
 
 
 PURCHASE_GAPS_SQL = with_ctes(SPLIT_CTES + """,
@@ -268,7 +268,7 @@ GROUP BY CUBE (a.offer_type, c.gender)
 
 def repeat_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who received the same offer at several hours, and whether those windows overlapped."""
-    return rep.repeat_receipts(ev.received_offers(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir)))
+    return rep.repeat_receipts(inputs.received_offers(spark, data_dir))
 
 
 REPEAT_RECEIPTS_SQL = with_ctes(SPLIT_CTES + """,
@@ -284,7 +284,7 @@ FROM g GROUP BY 1, 2 HAVING count(*) >= 2
 def receipt_pivot_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts per customer and catalog offer, as a matrix."""
     return rep.receipt_pivot_by_offer(
-        ev.received_offers(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir)))
+        inputs.received_offers(spark, data_dir))
 
 
 RECEIPT_PIVOT_BY_OFFER_SQL = with_ctes(SPLIT_CTES, "SELECT cid, " + ", ".join(
@@ -296,7 +296,7 @@ FROM received_offers GROUP BY cid""")
 def overlapping_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per receipt, how many other receipts of the customer were valid at the same time."""
     return rep.overlapping_receipts(
-        ev.received_offers(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir)))
+        inputs.received_offers(spark, data_dir))
 
 
 OVERLAPPING_RECEIPTS_SQL = with_ctes(ATTRIBUTION_CTES, """
@@ -311,9 +311,7 @@ GROUP BY 1, 2, 3
 
 def spend_in_offer_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incentive receipt, spend inside its window against an equally long window before it."""
-    parsed = inputs.parsed_log(spark, data_dir)
-    received = ev.received_offers(parsed, inputs.offers(spark, data_dir))
-    return rep.spend_in_offer_window(received, ev.cohort_transactions(parsed))
+    return rep.spend_in_offer_window(inputs.received_offers(spark, data_dir), inputs.cohort_transactions(spark, data_dir))
 
 
 SPEND_IN_OFFER_WINDOW_SQL = with_ctes(ATTRIBUTION_CTES + """,
@@ -333,10 +331,8 @@ GROUP BY 1, 2, 3, 4
 
 def view_uplift_by_offer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase rate inside the window for receipts viewed in time against those not viewed."""
-    parsed = inputs.parsed_log(spark, data_dir)
-    received = ev.received_offers(parsed, inputs.offers(spark, data_dir))
-    views = attr.first_valid_views(received, ev.viewed_offers(parsed))
-    return rep.view_uplift_by_offer_type(received, views, ev.cohort_transactions(parsed))
+    views = attribution_tables(spark, data_dir).received_view
+    return rep.view_uplift_by_offer_type(inputs.received_offers(spark, data_dir), views, inputs.cohort_transactions(spark, data_dir))
 
 
 VIEW_UPLIFT_BY_OFFER_TYPE_SQL = with_ctes(ATTRIBUTION_CTES + """,
@@ -359,10 +355,7 @@ FROM flags GROUP BY 1, 2
 def offer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer: receipts, views, conversions, responses, revenue and reward cost."""
     t = attribution_tables(spark, data_dir)
-    parsed = inputs.parsed_log(spark, data_dir)
-    offers = inputs.offers(spark, data_dir)
-    received = ev.received_offers(parsed, offers)
-    return rep.offer_scorecard(received, t.received_view, t.received_view_comp, t.response, offers)
+    return rep.offer_scorecard(inputs.received_offers(spark, data_dir), t.received_view, t.received_view_comp, t.response, inputs.offers(spark, data_dir))
 
 
 OFFER_SCORECARD_SQL = with_ctes(ATTRIBUTION_CTES, f"""

@@ -84,7 +84,7 @@ QUARANTINE_SQL = with_ctes(
 
 def received_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts of customers who also purchased, with the offer's catalog attributes."""
-    return ev.received_offers(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir))
+    return inputs.received_offers(spark, data_dir)
 
 
 RECEIVED_OFFERS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM received_offers")
@@ -100,7 +100,7 @@ VIEWED_OFFERS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM viewed_offers")
 
 def cohort_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases of customers who received at least one offer."""
-    return ev.cohort_transactions(inputs.parsed_log(spark, data_dir))
+    return inputs.cohort_transactions(spark, data_dir)
 
 
 COHORT_TRANSACTIONS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM cohort_transactions")
@@ -108,7 +108,7 @@ COHORT_TRANSACTIONS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM cohort_transactio
 
 def priced_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct completions paired with every purchase of the customer in the completion's hour."""
-    return ev.priced_completions(inputs.parsed_log(spark, data_dir))
+    return ev.priced_completions(inputs.parsed_log(spark, data_dir), inputs.completion_events(spark, data_dir))
 
 
 PRICED_COMPLETIONS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM priced_completions")
@@ -116,7 +116,7 @@ PRICED_COMPLETIONS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM priced_completions
 
 def completion_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct completions per customer, hour and offer."""
-    return ev.completion_events(inputs.parsed_log(spark, data_dir))
+    return inputs.completion_events(spark, data_dir)
 
 
 COMPLETION_EVENTS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM completion_events")
@@ -240,7 +240,7 @@ ROUTE_COLUMNS = ["route", "cid", "received_time", "received_offer", "offer_type"
 def route_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts tagged with their funnel; writes the informational and incentive
     receipt tables, partitioned by route, and returns them stacked."""
-    received = ev.received_offers(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir))
+    received = inputs.received_offers(spark, data_dir)
     routed = received.select(
         F.when(F.col("offer_type").eqNullSafe("informational"), F.lit("informational"))
         .otherwise(F.lit("incentive")).alias("route"),

@@ -12,13 +12,14 @@ take the first committed attempt.  Nothing is overwritten or deleted.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens import __version__
-from offerlens.sources.storage import _fs, shared_dir
+from offerlens.sources.storage import _fs, complete_runs, shared_dir
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], salt: str = "") -> str:
@@ -45,10 +46,30 @@ def staged_table(spark: SparkSession, name: str, input_paths: Sequence[str], bui
     """The table ``build()`` makes from ``input_paths``, written at most once per input version."""
     root = f"{shared_dir(spark)}/staged/{name}/{fingerprint(spark, input_paths, salt)}"
     attempts = _committed_attempts(spark, root)
+    table = build()  # only planned, unless there is no stored copy yet
     if not attempts:
-        writer = build().write.mode("errorifexists")
+        writer = table.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{root}/attempt={uuid.uuid4().hex[:12]}")
         attempts = _committed_attempts(spark, root)
-    return spark.read.parquet(attempts[0])
+    # Files of an empty table may be missing, so its columns are declared.
+    return spark.read.schema(table.schema).parquet(attempts[0])
+
+
+def staged_run(spark: SparkSession, name: str, input_paths: Sequence[str], run: Callable[[str], object], salt: str = "") -> str:
+    """The folder of tables that ``run(folder)`` makes from ``input_paths``, run at most once per input version.
+
+    ``run`` marks its folder with ``finish_run`` once it is complete.
+    """
+    root = f"{shared_dir(spark)}/staged/{name}/{fingerprint(spark, input_paths, salt)}"
+    complete = complete_runs(spark, root)
+    if not complete:
+        run(f"{root}/attempt={uuid.uuid4().hex[:12]}")
+        complete = complete_runs(spark, root)
+    return complete[0]
+
+
+def source_digest(*modules: object) -> str:
+    """A digest of the modules' code, for tables whose content depends on it."""
+    return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()[:20]

@@ -53,6 +53,24 @@ def new_run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
     return f"{base}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def finish_run(spark: SparkSession, path: str) -> None:
+    """Marks a run as complete, once all its tables are written."""
+    spark.range(1).write.mode("errorifexists").parquet(f"{path}/complete")
+
+
+def complete_runs(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the complete runs under ``root``, the oldest first."""
+    fs, _ = _fs(spark, root)
+    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/complete/_SUCCESS")) or []
+    return sorted(status.getPath().getParent().getParent().toString() for status in found)
+
+
+def latest_run(spark: SparkSession, job: str, root: str | None = None) -> str | None:
+    """The folder of the job's newest complete run, which readers should use; None before the first."""
+    runs = complete_runs(spark, f"{(root or shared_dir(spark)).rstrip('/')}/{job}")
+    return runs[-1] if runs else None
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as parquet to a folder that must not exist yet."""
     writer = df.write.mode("errorifexists")
@@ -138,7 +156,9 @@ def read_batches(spark: SparkSession, root: str, schema, after: int | None = Non
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
     # One scan over the chosen folders; batch and attempt come from the folder names.
     df = spark.read.schema(schema).option("basePath", root.rstrip("/")).parquet(*[p for _, p in paths])
-    return df.withColumn("batch_id", F.col("batch_id").cast("int")).drop("attempt")
+    # Without a single file, as after partitioned batches without rows, the folder names are not read.
+    batch = F.col("batch_id") if "batch_id" in df.columns else F.lit(None)
+    return df.withColumn("batch_id", batch.cast("int")).drop("attempt")
 
 
 def newest_versions(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -191,14 +211,14 @@ def _changes(spark: SparkSession, root: str, schema, upto: int | None = None) ->
     return spark.read.schema(snapshot_schema).parquet(snapshots[base]).unionByName(later)
 
 
-def read_changes(spark: SparkSession, root: str, schema, keys: list[str]) -> DataFrame:
-    """The current table of a change log: the newest version of every key.
+def read_changes(spark: SparkSession, root: str, schema, keys: list[str], upto: int | None = None) -> DataFrame:
+    """The current table of a change log, or that after batch ``upto``: the newest version of every key.
 
     Starts from the newest compacted snapshot, so the cost of a read follows
     the number of keys plus the batches since the last compaction, not the
     whole life of the log.
     """
-    return latest_by_key(_changes(spark, root, schema), keys)
+    return latest_by_key(_changes(spark, root, schema, upto), keys)
 
 
 def compact_changes(spark: SparkSession, root: str, schema, keys: list[str]) -> int | None:
@@ -224,6 +244,9 @@ def compact_changes(spark: SparkSession, root: str, schema, keys: list[str]) ->
 __all__ = [
     "shared_dir",
     "new_run_dir",
+    "finish_run",
+    "complete_runs",
+    "latest_run",
     "write_table",
     "write_and_reload",
     "write_and_reload_all",

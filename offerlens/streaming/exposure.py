@@ -5,24 +5,26 @@ of that type whose validity window holds the purchase.  Purchases and
 receipts are two streams over the same log, joined on the customer with a
 time-range condition; both carry a watermark on event time (test start +
 ``time`` hours), so join state is dropped once no row can match any more and
-rows arriving later than the bound are dropped.  A purchase exposed to several
-receipts of one type counts once for that type.  Daily tumbling windows of
-exposed spend are emitted in append mode when the watermark passes a day's
-end, to an exactly-once parquet sink.
+rows arriving later than the bound are dropped.  Exposed purchases go to an
+exactly-once parquet sink as soon as they are matched.  Daily spend is summed
+from there, so open days are included; a purchase exposed to several receipts
+of one type counts once for that type.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.functions.money import money_sum
 from offerlens.operators import events as ev
 
 # The experiment's clock starts at this UTC instant; event ``time`` counts hours from it.
 TEST_START_UTC = "2025-09-01 00:00:00"
-# Longest validity window the join waits for, and the default lateness bound.
-MAX_VALIDITY = "10 days"
 DEFAULT_LATENESS = "2 days"
+EXPOSED_COLUMNS = ["cid", "time", "amount", "logged_at", "offer_type"]
 
 
 def event_timestamp(hours: F.Column, start_utc: str = TEST_START_UTC) -> F.Column:
@@ -30,9 +32,8 @@ def event_timestamp(hours: F.Column, start_utc: str = TEST_START_UTC) -> F.Colum
     return F.timestamp_seconds(F.unix_timestamp(start) + hours * 3600)
 
 
-def exposed_spend_by_day(parsed_stream: DataFrame, offers: DataFrame, lateness: str = DEFAULT_LATENESS,
-                         max_validity: str = MAX_VALIDITY) -> DataFrame:
-    """Daily windows of (offer_type, purchases, spend) for exposed purchases."""
+def exposed_purchases(parsed_stream: DataFrame, offers: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Purchases with the type of an offer whose window holds them, once for each such receipt."""
     receipts = (
         parsed_stream.where(F.col("event") == ev.RECEIVED)
         .join(offers.select(F.col("offerid").alias("offer"), "offer_type", "duration_hour"), "offer")
@@ -45,26 +46,31 @@ def exposed_spend_by_day(parsed_stream: DataFrame, offers: DataFrame, lateness:
         .select("cid", "amount", "logged_at", "time", event_timestamp(F.col("time")).alias("p_ts"))
         .withWatermark("p_ts", lateness)
     )
+    # The catalog's longest window tells how long a receipt must be remembered.
+    longest = math.ceil(offers.agg(F.max("duration_hour")).first()[0] or 0)
     joined = purchases.join(
         receipts,
-        F.expr(f"""cid = r_cid AND p_ts >= r_ts AND p_ts <= r_ts + INTERVAL {max_validity}
+        F.expr(f"""cid = r_cid AND p_ts >= r_ts AND p_ts <= r_ts + INTERVAL {longest} HOURS
                    AND p_ts <= r_ts + make_interval(0, 0, 0, 0, CAST(duration_hour AS INT), 0, 0)"""),
         "inner",
     )
-    exposed = joined.select("cid", "time", "amount", "logged_at", "p_ts", "offer_type").dropDuplicatesWithinWatermark(
-        ["cid", "time", "amount", "logged_at", "offer_type"])
-    return exposed.groupBy(F.window("p_ts", "1 day"), "offer_type").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("amount").cast("decimal(18,6)")).cast("double").alias("spend"),
-    ).select(F.to_date(F.col("window.start")).alias("day"), "offer_type", "purchases", "spend")
+    return joined.select(*EXPOSED_COLUMNS)
 
 
 def start_exposed_spend(parsed_stream: DataFrame, offers: DataFrame, out_dir: str, checkpoint_dir: str,
                         lateness: str = DEFAULT_LATENESS, available_now: bool = True,
                         processing_time: str | None = None):
-    writer = exposed_spend_by_day(parsed_stream, offers, lateness).writeStream.format("parquet") \
+    writer = exposed_purchases(parsed_stream, offers, lateness).writeStream.format("parquet") \
         .outputMode("append").option("path", out_dir).option("checkpointLocation", checkpoint_dir)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def read_exposed_spend(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per day and offer type the purchases and spend stored so far, days that may still grow included."""
+    exposed = spark.read.schema("cid string, time bigint, amount double, logged_at timestamp, offer_type string").parquet(out_dir).distinct()
+    return exposed.groupBy(F.to_date(event_timestamp(F.col("time"))).alias("day"), "offer_type").agg(
+        F.count(F.lit(1)).alias("purchases"), money_sum(F.col("amount")).alias("spend"))

@@ -19,6 +19,15 @@ from tests.builders import catalog_df
         ('{"amount": "12.50"}', None, 12.5),
         ('{"amount": "abc"}', None, None),
         ("not json", None, None),
+        ('{"amount": 5} junk', None, None),
+        ('{"offer id": "a"}, {"amount": 5}', None, None),
+        ("{'amount': 5}", None, None),
+        ('{"amount": "NaN"}', None, None),
+        ('{"amount": "-Infinity"}', None, None),
+        ('{"amount": "1.5d"}', None, None),
+        ('{"amount": " 1.5e1 "}', None, 15.0),
+        (' {"amount": -.5e-1} ', None, None),
+        ('{"amount": true}', None, None),
         ('{"amount": 7, "trace": "' + "x" * 4000 + '"}', None, 7.0),
     ],
 )

@@ -2,8 +2,12 @@
 filters and column pruning reach the parquet scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from offerlens.plans import attribution_queries, customer_queries, report_queries
+from offerlens.operators import attribution as attr
+from offerlens.operators import events as ev
+from offerlens.plans import attribution_queries, customer_queries, inputs, report_queries
+from offerlens.sources.storage import write_and_reload
 
 QUERIES = [
     attribution_queries.response_rate_by_offer_type,
@@ -25,9 +29,14 @@ def test_plan_is_jvm_only(spark, data_root, query):
         assert bad not in text
 
 
+def core_plans(spark, data_dir):
+    """The attribution as one plan over the staged log, instead of its stored tables."""
+    return attr.attribute_responses(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir))
+
+
 def test_event_scan_is_pruned(spark, data_root):
-    df = attribution_queries.offer_responses(spark, f"{data_root}/sf0.001")
-    scans = [line for line in plan_text(df).splitlines() if "FileScan" in line and "parsed_event_log" in line]
+    scans = [line for line in plan_text(core_plans(spark, f"{data_root}/sf0.001").response).splitlines()
+             if "FileScan" in line and "parsed_event_log" in line]
     assert scans
     for line in scans:
         # Each branch reads one event-type partition of the staged log and only its columns.
@@ -36,15 +45,47 @@ def test_event_scan_is_pruned(spark, data_root):
 
 
 def test_view_matching_joins_on_time_buckets(spark, data_root):
-    df = attribution_queries.first_valid_views(spark, f"{data_root}/sf0.001")
-    text = plan_text(df)
+    text = plan_text(core_plans(spark, f"{data_root}/sf0.001").received_view)
     joins = [line for line in text.splitlines() if "Join" in line and "_bucket" in line]
     assert joins, "the view match must join on (customer, offer, time bucket)"
     assert "Generate explode(sequence(" in text
 
 
 def test_customer_stats_combine_map_side(spark, data_root):
-    from offerlens.plans import customer_queries
-
     text = plan_text(customer_queries.customer_stats(spark, f"{data_root}/sf0.001"))
     assert "partial_count" in text or "partial_sum" in text
+
+
+def test_reports_read_the_stored_attribution(spark, data_root):
+    for query in (customer_queries.customer_stats, attribution_queries.response_rate_by_offer_type, report_queries.claim_cannibalization):
+        text = plan_text(query(spark, f"{data_root}/sf0.001"))
+        assert "parsed_event_log" not in text and "staged/attribution" in text
+
+
+def test_purchases_are_credited_without_a_join(spark, data_root):
+    tables = core_plans(spark, f"{data_root}/sf0.001")
+    empty = spark.createDataFrame([], tables.received_view_comp.schema)
+    text = plan_text(attr.purchase_attribution(ev.all_transactions(inputs.parsed_log(spark, f"{data_root}/sf0.001")), empty))
+    assert "Join" not in text and text.count("Exchange") == 1
+
+
+def test_a_dominant_customer_is_split_over_tasks(spark, tmp_path):
+    """With broadcasts off, the shared account's partition is read by several tasks of the cohort join."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 400_000, numPartitions=8).select(
+            F.when(F.col("id") % 2 == 0, "shared").otherwise(F.concat(F.lit("c"), F.col("id") % 5000)).alias("cid"),
+            F.when(F.col("id") < 20_000, ev.RECEIVED).otherwise(ev.TRANSACTION).alias("event"), (F.col("id") % 700).alias("time"),
+            F.lit(None).cast("string").alias("offer"), F.rand(1).alias("amount"), F.lit(None).cast("timestamp").alias("logged_at"))
+        parsed = write_and_reload(spark, rows, f"{tmp_path}/log")
+        recipients = write_and_reload(spark, ev.customers_with(parsed, ev.RECEIVED), f"{tmp_path}/recipients")
+        cohort = ev.cohort_transactions(parsed, recipients)
+        assert len(cohort.collect()) == 380_000
+        assert "skewed" in plan_text(cohort)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -1,5 +1,8 @@
 """Streaming jobs stopped and restarted over a growing input folder."""
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from offerlens.operators import attribution as attr
 from offerlens.operators import events as ev
 from offerlens.operators.catalog import load_offers
 from offerlens.sources.readers import read_event_log, read_offer_catalog
+from offerlens.sources.schemas import OFFER_EVENTS_SCHEMA
 from offerlens.sources.storage import committed_batches, read_batches, write_batch_once
 from offerlens.streaming import incremental as inc
 from offerlens.streaming import ingest, live
@@ -80,6 +84,23 @@ def test_hourly_counts_do_not_double_count(spark, arriving, tmp_path):
     assert same(got, expected)
 
 
+def test_customer_spend_counts_late_purchases_and_redeliveries_once(spark, tmp_path):
+    # Made-up purchases: the second file repeats one and brings one logged 20 days before the newest.
+    day = lambda d, m=0: dt.datetime(2025, 9, d, 12, m, tzinfo=dt.timezone.utc)
+    buys = lambda cid, hour, amount, at: (cid, "transaction", hour, json.dumps({"amount": amount}), at)
+    files = [[buys("a", 1, 5, day(2)), buys("a", 1, 5, day(2, 1)), buys("b", 9, 2, day(25)), buys("a", 1, 5, day(2))],
+             [buys("a", 1, 5, day(2)), buys("a", 0, 2.5, day(5)), buys("c", 3, 1, None), buys("b", 9, 2, day(25))],
+             [("d", "offer viewed", 3, "{}", day(26))]]
+    inbox, changes, ck = tmp_path / "inbox", str(tmp_path / "changes"), str(tmp_path / "ck")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, OFFER_EVENTS_SCHEMA).coalesce(1).write.parquet(f"{inbox}/drop{i}")
+        live.start_customer_spend(_inbox_stream(spark, str(inbox)), changes, ck).awaitTermination()
+    expected = {("a", 3, 12.5, 0, 1), ("b", 1, 2.0, 9, 9), ("c", 1, 1.0, 3, 3)}
+    assert {tuple(r) for r in live.read_customer_spend(spark, changes).collect()} == expected
+    live.merge_purchases(spark.createDataFrame(files[1], OFFER_EVENTS_SCHEMA), changes, 1)  # a replay
+    assert {tuple(r) for r in live.read_customer_spend(spark, changes).collect()} == expected
+
+
 def test_stream_attribution_matches_batch(spark, arriving, tmp_path):
     raw, staging, offers = arriving
     inbox = tmp_path / "inbox"
@@ -119,8 +140,8 @@ def test_batch_store_writes_once(spark, tmp_path):
     assert read_batches(spark, root, "k int, v string").count() == 1
 
 
-def test_exposed_spend_matches_brute_force_for_closed_days(spark, arriving, tmp_path):
-    from offerlens.streaming.exposure import event_timestamp, start_exposed_spend
+def test_exposed_spend_matches_brute_force_on_every_day(spark, arriving, tmp_path):
+    from offerlens.streaming.exposure import event_timestamp, read_exposed_spend, start_exposed_spend
 
     raw, _, offers = arriving
     # Files cut by event time, so that no row arrives after the watermark passed it.
@@ -130,7 +151,7 @@ def test_exposed_spend_matches_brute_force_for_closed_days(spark, arriving, tmp_
         raw.where((F.col("time") >= lo) & (F.col("time") < hi)).coalesce(1).write.parquet(f"{inbox}/drop{i}")
         start_exposed_spend(ev.parse_event_log(_inbox_stream(spark, str(inbox))), offers, str(tmp_path / "out"),
                             str(tmp_path / "ck")).awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "out"))
+    got = read_exposed_spend(spark, str(tmp_path / "out"))
     parsed = ev.parse_event_log(raw)
     r = parsed.where("event = 'offer received'").join(
         offers.select(F.col("offerid").alias("offer"), "offer_type", "duration_hour"), "offer").select(
@@ -142,7 +163,7 @@ def test_exposed_spend_matches_brute_force_for_closed_days(spark, arriving, tmp_
         F.count(F.lit(1)).alias("purchases"),
         F.sum(F.col("amount").cast("decimal(18,6)")).cast("double").alias("spend"))
     assert got.count() > 0
-    assert got.exceptAll(expected).count() == 0
+    assert same(got, expected)
 
 
 def test_daily_merge_matches_each_prefix(spark, arriving, tmp_path):
