@@ -62,28 +62,31 @@ KERNEL = [w / sum(_BELL) for w in _BELL]
 _WORDS = re.compile(r"[a-z]+")
 
 
-def is_marked(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
-    """Whether an element's class, id or role marks it as outside the article.
+def marks_of(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether an element's class, id or role has a name that is a mark, and whether one only has a mark among other words.
 
-    Around an article one word is enough.  Inside one, and for sections, a
-    whole name must be a mark, as ids like ``related-work`` come from headings.
+    ``sidebar`` and ``comments-area`` are marks.  ``has-sidebar`` and
+    ``nav-open`` may stand on a wrapper around everything, and ids like
+    ``related-work`` come from headings.
     """
     if tag in ("html", "body", *ARTICLES):
-        return False
-    names = [n for name, value in attrs if value and (name in ("class", "role") or (name == "id" and tag not in TITLED)) for n in value.lower().split()]
-    if not in_article and tag != "section":
-        return any(not MARKS.isdisjoint(_WORDS.findall(n)) for n in names)
-    return any(not MARKS.isdisjoint(ws) and NAMES.issuperset(ws) for ws in map(_WORDS.findall, names))
+        return False, False
+    names = [_WORDS.findall(n) for name, value in attrs if value and (name in ("class", "role") or (name == "id" and tag not in TITLED)) for n in value.lower().split()]
+    hinted = [words for words in names if not MARKS.isdisjoint(words)]
+    marked = any(NAMES.issuperset(words) for words in hinted)
+    return marked, bool(hinted) and not marked and tag != "section"
 
 
 @dataclass
 class Line:
-    """One block's text, the tags seen with it, the regions it lies in, innermost last, and its outermost article or main element."""
+    """One block's text, the tags seen with it, the regions it lies in, innermost last, its outermost article or main element,
+    and how many elements around it hint that it is no content."""
 
     text: str
     tags: int
     regions: list[int]
     article: int | None
+    hints: int
 
 
 class LineParser(HTMLParser):
@@ -92,7 +95,7 @@ class LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # name, excluded, number
+        self.open: list[tuple[str, bool, int, int]] = []  # name, excluded, number, hints
         self.parts: list[str] = []
         self.tags = self.numbered = 0
 
@@ -105,9 +108,9 @@ class LineParser(HTMLParser):
             return
         text = " ".join("".join(self.parts).split())
         if text:
-            regions = [number for name, _, number in self.open if name in REGIONS]
-            article = next((number for name, _, number in self.open if name in ARTICLES), None)
-            self.lines.append(Line(text, max(1, self.tags), [0, *regions], article))
+            regions = [number for name, _, number, _ in self.open if name in REGIONS]
+            article = next((number for name, _, number, _ in self.open if name in ARTICLES), None)
+            self.lines.append(Line(text, max(1, self.tags), [0, *regions], article, self.open[-1][3] if self.open else 0))
             self.tags = 0
         self.parts = []
 
@@ -118,7 +121,7 @@ class LineParser(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self._end_line()
-            if any(name == "p" for name, _, _ in self.open[-3:]):
+            if any(entry[0] == "p" for entry in self.open[-3:]):
                 self._close("p")
             for other in CLOSES.get(tag, ()):
                 if self.open and self.open[-1][0] == other:
@@ -127,10 +130,13 @@ class LineParser(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        in_article = any(name in ARTICLES for name, _, _ in self.open)
-        outside = tag in OUTSIDE or (tag == "header" and not in_article) or (bool(attrs) and is_marked(tag, attrs, in_article))
+        in_article = any(entry[0] in ARTICLES for entry in self.open)
+        marked, hinted = marks_of(tag, attrs) if attrs else (False, False)
+        excluded = self._excluded() or marked or tag in OUTSIDE or (tag == "header" and not in_article)
+        if tag == "main":  # the page's content, whatever the elements around it are called
+            excluded = any(entry[0] in OUTSIDE for entry in self.open)
         self.numbered += 1
-        self.open.append((tag, self._excluded() or outside, self.numbered))
+        self.open.append((tag, excluded, self.numbered, (self.open[-1][3] if self.open else 0) + (hinted and not in_article)))
 
     def _close(self, tag: str) -> None:
         """Ends the innermost open element of that name, with everything opened inside it."""
@@ -190,14 +196,26 @@ def content_lines(lines: list[Line]) -> list[bool]:
     return [not chosen.isdisjoint(line.regions) for line in lines]
 
 
+def least_hinted(lines: list[Line]) -> list[Line]:
+    """The lines with the fewest hints against them that hold half of the text or more.
+
+    A hint on a wrapper counts for all lines alike, one on a notice only for its own.
+    """
+    half = sum(len(line.text) for line in lines) / 2
+    for most in sorted({line.hints for line in lines}):
+        kept = [line for line in lines if line.hints <= most]
+        if sum(len(line.text) for line in kept) >= half:
+            return kept
+    return []
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by line feeds."""
     parser = LineParser()
     parser.feed(html or "")
     parser.close()
-    if not parser.lines:
-        return ""
-    return "\n".join(line.text for line, keep in zip(parser.lines, content_lines(parser.lines), strict=True) if keep)
+    lines = least_hinted(parser.lines)
+    return "\n".join(line.text for line, keep in zip(lines, content_lines(lines), strict=True) if keep) if lines else ""
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", html_col: str = "html", carry: tuple[str, ...] = ("url",)) -> DataFrame:
