@@ -19,6 +19,7 @@ one named like the output column, which is replaced.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +36,20 @@ PATTERNS = {
 LEAST_STRETCH = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{LEAST_STRETCH},}}"
 RANDOM = "random"
+#: Random by design, but names rather than secrets; blanked out before strings are judged.
+UUID = r"(?i)(?<![0-9a-z])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
 KINDS = (*PATTERNS, RANDOM)
 
 #: Rows of text the labelled samples are taken from.
 SAMPLE_ROWS = 200
 #: Mean log-likelihood ratio per transition from which a string counts as random.
-LEAST_RATIO = 1.0
+LEAST_RATIO = 0.4
 #: Summed ratio from which a stretch is clearly random, or by its fall clearly over: odds of e^12.
 CLEAR_SUM = 12.0
 ASCII = 128
+#: Characters of encoded keys, and the part of a transition's likelihood that comes from its second character alone.
+ALPHABET = 66
+ALONE = 0.25
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -77,9 +83,9 @@ def pattern_spans(text: Column) -> Column:
 def labelled_samples(docs: DataFrame, text_col: str = "text", rows: int = SAMPLE_ROWS) -> DataFrame:
     """Strings labelled random or ordinary, made from the words of at most ``rows`` texts.
 
-    Ordinary identifiers are words, words with a number, and neighbouring
-    words joined.  Random strings are digests of the same words in the usual
-    encodings.  The texts are those with the smallest hashes, so the sample
+    Ordinary strings are words, words joined or with numbers, file names with
+    dates, and paths.  Random strings are digests of the same words in
+    base64 and in hexadecimal of mixed case; that of one case is left to the fixed pattern.  The texts are those with the smallest hashes, so the sample
     does not depend on how the table is stored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -87,10 +93,14 @@ def labelled_samples(docs: DataFrame, text_col: str = "text", rows: int = SAMPLE
     plain = F.filter(words(F.col("text")), lambda w: w.rlike("^[A-Za-z]{4,}$"))
     word = picked.select(F.explode(plain).alias("w")).distinct()
     digest = F.sha2("w", 256)
+    name, digits, small = F.initcap("w"), F.translate(digest, "abcdef", ""), F.lower("w")
+    number = lambda at, n: F.substr(digits, F.lit(at), F.lit(n))
     forms = {
-        False: (F.col("w"), F.concat_ws("_", F.lower("w"), F.lower("w")), F.concat("w", F.initcap("w")),
-                F.concat("w", F.lit("-"), F.length("w"))),
-        True: (digest, F.base64(F.unhex(digest)), F.upper(digest), F.translate(F.base64(F.unhex(F.sha2(digest, 256))), "+/", "-_")),
+        False: (F.col("w"), F.concat_ws("_", small, small), F.concat("w", name), F.concat("w", F.lit("-"), F.length("w")),
+                F.concat(name, name, number(1, 1), name), F.concat_ws("_", F.upper("w"), number(1, 8), number(9, 6), small), F.concat(small, number(1, 2), F.lit("_"), number(3, 2)),
+                F.concat(F.lit("/"), small, F.lit("/"), small, number(1, 2), F.lit("_"), number(3, 2), F.lit("-"), small, F.lit("/"), small)),
+        True: (F.base64(F.unhex(digest)), F.base64(F.unhex(F.sha2(F.upper("w"), 256))), F.translate(F.base64(F.unhex(F.sha2(digest, 256))), "+/", "-_"),
+               F.translate(digest, "ace", "ACE")),
     }
     rows_of = [F.struct(v.alias("value"), F.lit(label).alias("is_random")) for label, vs in forms.items() for v in vs]
     return word.select(F.explode(F.array(*rows_of)).alias("s")).select("s.value", "s.is_random")
@@ -105,16 +115,18 @@ def transition_ratios(samples: DataFrame) -> list[float]:
     counted = (
         samples.where((F.length("value") > 1) & F.col("value").rlike(r"^[\x21-\x7E]+$"))
         .select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count().collect())
-    seen: dict[bool, dict[str, int]] = {True: {}, False: {}}
-    before: dict[bool, dict[str, int]] = {True: {}, False: {}}
+    seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
+    before: dict[bool, Counter] = {True: Counter(), False: Counter()}
+    after: dict[bool, Counter] = {True: Counter(), False: Counter()}
     for row in counted:
-        seen[row["is_random"]][row["pair"]] = row["count"]
-        first = row["pair"][0]
-        before[row["is_random"]][first] = before[row["is_random"]].get(first, 0) + row["count"]
-    alphabet = 66
+        first, second = row["pair"]
+        for counts, value in ((seen, row["pair"]), (before, first), (after, second)):
+            counts[row["is_random"]][value] += row["count"]
 
     def log_p(label: bool, first: str, second: str) -> float:
-        return math.log((seen[label].get(first + second, 0) + 1) / (before[label].get(first, 0) + alphabet))
+        """Transitions not seen in the samples are judged by how common the second character is."""
+        alone = (after[label][second] + 1) / (after[label].total() + ALPHABET)
+        return math.log((1 - ALONE) * seen[label][first + second] / max(1, before[label][first]) + ALONE * alone)
 
     return [log_p(True, chr(a), chr(b)) - log_p(False, chr(a), chr(b)) for a in range(ASCII) for b in range(ASCII)]
 
@@ -181,6 +193,8 @@ def random_stretches(value: Column, ratios: list[float]) -> Column:
 
 def add_random_strings(text: Column, spans: Column, ratios: list[float], least_ratio: float = LEAST_RATIO) -> Column:
     """The spans with those of further random strings that overlap none of them."""
+    scanned = text.rlike(CANDIDATE)
+    text = F.regexp_replace(text, UUID, " " * 36)
     candidates = _found(text, RANDOM, CANDIDATE, 0, LEAST_STRETCH)
     cut = lambda c: F.substr(text, c["start"] + 1, c["end"] - c["start"])
 
@@ -201,7 +215,7 @@ def add_random_strings(text: Column, spans: Column, ratios: list[float], least_r
         return F.when(fits(c, base), F.array(c)).when(cut(c).rlike("[0-9]"), parts(c, base)).otherwise(F.array().cast(SPAN))
 
     extra = let(spans, lambda base: F.flatten(F.transform(candidates, lambda c: judged(c, base))))
-    return F.when(text.rlike(CANDIDATE), F.array_sort(F.concat(spans, extra))).otherwise(spans)
+    return F.when(scanned, F.array_sort(F.concat(spans, extra))).otherwise(spans)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", into: str = "secrets") -> DataFrame:
