@@ -8,8 +8,12 @@ into neither dictionary.  Nothing but the text enters a score.
 
 Defined results: a NULL or empty text is scored like any other (its sizes are
 those of an empty frame); texts are compressed whole; repeated rows score
-alike; an empty table gives an empty result.  Without examples of both classes
-no model can be fitted, and ``fit`` says so.
+alike; an empty table gives an empty result; columns beside key and text are
+not read, whatever their names.  Without two examples of each class nothing can
+be learned, and every text scores 0.5.
+
+The difference carries most of the score.  The size per byte adds how
+repetitive a text is, which the difference hardly shows.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 #: Labelled texts per class a model is fitted on, at most.
 SAMPLES_PER_CLASS = 1500
+#: Longer texts are not fitted on, which bounds what the driver gathers; they are scored like all others.
+SAMPLE_CHARS = 50_000
 DICTIONARY_BYTES = 65_536
 #: A score from here on counts as good.
 GOOD_FROM = 0.3
@@ -42,6 +48,10 @@ class QualityModel:
     weights: tuple[float, ...]
 
 
+#: The model to use when nothing is known: every text scores 0.5.
+UNINFORMED = QualityModel(b"\n" * 8, b"\n" * 8, (0.0,) * 5)
+
+
 class Scorer:
     """Scores texts with one model."""
 
@@ -89,8 +99,8 @@ def logistic_weights(features: np.ndarray, labels: np.ndarray) -> tuple[float, .
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-        per_class: int = SAMPLES_PER_CLASS) -> QualityModel:
-    """A model from at most ``per_class`` labelled texts of each class.
+        per_class: int = SAMPLES_PER_CLASS, longest: int = SAMPLE_CHARS) -> QualityModel:
+    """A model from at most ``per_class`` labelled texts of each class, each of at most ``longest`` characters.
 
     Which texts are taken depends on their keys' hashes alone.  Half of them
     build the dictionaries, the other half fits the logistic function.
@@ -104,10 +114,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text_col: str =
         picked = some if picked is None else picked.unionByName(some)
     # At most two small rows per text looked for, so this side may be sent to every executor.
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.where(F.length("text") <= longest)
     rows = texts.join(F.broadcast(picked), "key").orderBy(F.xxhash64("key"), "key").collect()
     by_label = {label: [r["text"] for r in rows if r["label"] == label] for label in (1, 0)}
     if min(map(len, by_label.values())) < 2:
-        raise ValueError("a quality model needs at least two labelled texts of each class")
+        return UNINFORMED
     dictionaries = []
     for texts_of in by_label.values():
         half = [t.encode() for t in texts_of[::2]]
