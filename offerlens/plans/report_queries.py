@@ -9,6 +9,7 @@ from offerlens.operators import attribution as attr
 from offerlens.operators import customers as cust
 from offerlens.operators import events as ev
 from offerlens.operators import reports as rep
+from offerlens.operators.lift import wave_lift
 from offerlens.plans import inputs
 from offerlens.plans.attribution_queries import attribution_tables
 from offerlens.plans.base_sql import ATTRIBUTION_CTES, PARSED_LOG_CTES, SPLIT_CTES, with_ctes
@@ -283,8 +284,8 @@ FROM g GROUP BY 1, 2 HAVING count(*) >= 2
 
 def receipt_pivot_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts per customer and catalog offer, as a matrix."""
-    return rep.receipt_pivot_by_offer(
-        inputs.received_offers(spark, data_dir))
+    n_offers = max(12, inputs.offers(spark, data_dir).count())
+    return rep.receipt_pivot_by_offer(inputs.received_offers(spark, data_dir), n_offers)
 
 
 RECEIPT_PIVOT_BY_OFFER_SQL = with_ctes(SPLIT_CTES, "SELECT cid, " + ", ".join(
@@ -490,3 +491,33 @@ JOIN purchase_attribution p
 WHERE NOT (c.received_offer = p.received_offer AND c.received_time = p.received_time)
 GROUP BY 1, 2
 """)
+
+
+def wave_holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each offer of each wave added to its recipients' spending, against customers the wave left out."""
+    return wave_lift(inputs.parsed_log(spark, data_dir), inputs.customers(spark, data_dir), inputs.offers(spark, data_dir)).drop("segment")
+
+
+WAVE_HOLDOUT_LIFT_SQL = with_ctes(PARSED_LOG_CTES, """,
+people AS (SELECT DISTINCT id AS cid FROM customer_profile WHERE age <= 100),
+sent AS (SELECT DISTINCT cid, time AS wave_time, offer FROM parsed WHERE event = 'offer received' AND cid IN (SELECT cid FROM people)),
+waves AS (SELECT DISTINCT wave_time, offer, offer_type, duration_hour FROM sent JOIN catalog ON offer = offerid),
+spending AS (
+  SELECT w.wave_time, w.offer, w.offer_type, p.cid, coalesce(sum(t.amount), 0) AS spend
+  FROM waves w CROSS JOIN people p
+  LEFT JOIN parsed t ON t.cid = p.cid AND t.event = 'transaction' AND t.time BETWEEN w.wave_time AND w.wave_time + w.duration_hour
+  GROUP BY ALL
+),
+grouped AS (
+  SELECT s.*, r.cid IS NOT NULL AS is_treated, a.cid IS NULL AS is_control
+  FROM spending s
+  LEFT JOIN sent r ON r.cid = s.cid AND r.wave_time = s.wave_time AND r.offer = s.offer
+  LEFT JOIN (SELECT DISTINCT cid, wave_time FROM sent) a ON a.cid = s.cid AND a.wave_time = s.wave_time
+)
+SELECT wave_time, offer, offer_type, count(*) FILTER (WHERE is_treated) AS treated, count(*) FILTER (WHERE is_control) AS control,
+       avg(spend) FILTER (WHERE is_treated) AS treated_spend, avg(spend) FILTER (WHERE is_control) AS control_spend,
+       avg(spend) FILTER (WHERE is_treated) - avg(spend) FILTER (WHERE is_control) AS lift,
+       sqrt(var_samp(spend) FILTER (WHERE is_treated) / count(*) FILTER (WHERE is_treated)
+            + var_samp(spend) FILTER (WHERE is_control) / count(*) FILTER (WHERE is_control)) AS lift_error
+FROM grouped GROUP BY ALL
+""")
