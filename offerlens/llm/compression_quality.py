@@ -115,7 +115,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text_col: str =
     # At most two small rows per text looked for, so this side may be sent to every executor.
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.where(F.length("text") <= longest)
-    rows = texts.join(F.broadcast(picked), "key").orderBy(F.xxhash64("key"), "key").collect()
+    found = texts.join(F.broadcast(picked), "key").select("key", "text", "label", F.xxhash64("key").alias("place")).collect()
+    rows = sorted(found, key=lambda r: (r["place"], r["key"], r["text"]))  # here, as Spark would read the texts twice to sort them
     by_label = {label: [r["text"] for r in rows if r["label"] == label] for label in (1, 0)}
     if min(map(len, by_label.values())) < 2:
         return UNINFORMED
