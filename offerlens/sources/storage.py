@@ -141,6 +141,17 @@ def write_batch_once(spark: SparkSession, df: DataFrame, root: str, batch_id: in
     return True
 
 
+def require_own_checkpoint(spark: SparkSession, root: str, checkpoint_dir: str) -> None:
+    """Refuses to stream into a batch store that another checkpoint filled.
+
+    A new checkpoint numbers its batches from 0 again, and numbers that the
+    store already holds would be skipped as replays, which loses their rows.
+    """
+    fs, offsets = _fs(spark, f"{checkpoint_dir.rstrip('/')}/offsets")
+    if committed_batches(spark, root) and not fs.exists(offsets):
+        raise ValueError(f"{root} holds batches of another checkpoint than {checkpoint_dir}; resume that one or start a new store")
+
+
 def read_batches(spark: SparkSession, root: str, schema, after: int | None = None,
                  upto: int | None = None) -> DataFrame:
     """The rows of every committed batch, with their ``batch_id``; empty when none.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.money import money_sum
 from offerlens.operators import events as ev
-from offerlens.sources.storage import compact_changes, read_batches, read_changes, write_batch_once
+from offerlens.sources.storage import compact_changes, read_batches, read_changes, require_own_checkpoint, write_batch_once
 
 HOURS_PER_DAY = 24
 # Stored purchases, by the day they were logged.
@@ -37,6 +37,7 @@ def _store(batch: DataFrame, changes_dir: str, batch_id: int) -> None:
 
 def _start(rows: DataFrame, changes_dir: str, checkpoint_dir: str, available_now: bool,
            processing_time: str | None, merge=_store, mode: str = "update"):
+    require_own_checkpoint(rows.sparkSession, changes_dir, checkpoint_dir)
     writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: merge(batch, changes_dir, batch_id)) \
         .option("checkpointLocation", checkpoint_dir)
     if processing_time:

@@ -3,8 +3,8 @@
 import pytest
 
 from offerlens.sources.storage import (
-    committed_snapshots, compact_changes, latest_by_key, new_run_dir, read_batches, read_changes, write_and_reload_all,
-    write_batch_once,
+    committed_snapshots, compact_changes, latest_by_key, new_run_dir, read_batches, read_changes, require_own_checkpoint,
+    write_and_reload_all, write_batch_once,
 )
 
 
@@ -96,3 +96,13 @@ def test_a_failing_table_fails_the_job_and_leaves_the_others_whole(spark):
     with pytest.raises(Exception, match="bad row"):
         write_and_reload_all(spark, {"good": spark.range(100).withColumnRenamed("id", "n"), "broken": broken}, out)
     assert spark.read.parquet(f"{out}/good").count() == 100
+
+
+def test_a_filled_store_refuses_a_new_checkpoint(spark, tmp_path):
+    store, old = f"{tmp_path}/store", tmp_path / "old"
+    require_own_checkpoint(spark, store, f"{tmp_path}/first")  # an empty store takes any
+    write_batch_once(spark, spark.range(3), store, 0)
+    (old / "offsets").mkdir(parents=True)
+    require_own_checkpoint(spark, store, str(old))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        require_own_checkpoint(spark, store, f"{tmp_path}/new")
