@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from offerlens.operators.intervals import event_col, first_in_window
+from offerlens.operators.intervals import DEFAULT_BUCKET_HOURS, event_col, first_in_window
 
 
 def brute(probes, events):
@@ -40,3 +40,8 @@ def test_first_in_window_matches_brute_force(spark, raw_probes, raw_events):
                           condition=event_col("amount") >= F.col("need"), bucket_hours=24)
     result = {r["pid"]: (r["t"], r["amount"]) for r in got.collect()}
     assert result == brute(probes, events)
+
+
+def test_a_ten_day_window_touches_two_buckets_at_most():
+    starts = range(2 * DEFAULT_BUCKET_HOURS)
+    assert max((start + 240) // DEFAULT_BUCKET_HOURS - start // DEFAULT_BUCKET_HOURS + 1 for start in starts) == 2
