@@ -166,6 +166,24 @@ def test_exposed_spend_matches_brute_force_on_every_day(spark, arriving, tmp_pat
     assert same(got, expected)
 
 
+def test_exposed_spend_of_a_busy_account_is_stored_once_per_purchase_and_type(spark, tmp_path):
+    from offerlens.streaming import exposure
+
+    offers = spark.createDataFrame([("o", "bogo", 48.0)], "offerid string, offer_type string, duration_hour double")
+    row = lambda event, time, i: ("busy", event, time, "o" if event == ev.RECEIVED else None, None if event == ev.RECEIVED else 1.0 + i, None)
+    schema = "cid string, event string, time bigint, offer string, amount double, logged_at timestamp"
+    first = [row(ev.RECEIVED, 100, i) for i in range(300)] + [row(ev.TRANSACTION, 110, i) for i in range(200)]
+    late = [row(ev.TRANSACTION, 40, 0), row(ev.RECEIVED, 105, 0), row(ev.TRANSACTION, 118, 0)]
+    out = str(tmp_path / "out")
+    for batch_id, rows in enumerate([first, late, [], late[2:]]):
+        exposure.merge_exposed(spark.createDataFrame(rows, schema), offers, out, batch_id)
+        exposure.merge_exposed(spark.createDataFrame(rows, schema), offers, out, batch_id)  # a replay
+    assert read_batches(spark, out, exposure.EXPOSED).where("batch_id = 0").count() == 200
+    assert [r["purchases"] for r in exposure.read_exposed_spend(spark, out).collect()] == [201]
+    # More than two days before the latest rows of both kinds: dropped.
+    assert read_batches(spark, f"{out}/_rows", exposure.ROWS).where("time = 40").count() == 0
+
+
 def test_daily_merge_matches_each_prefix(spark, arriving, tmp_path):
     raw, _, offers = arriving
     parsed = ev.parse_event_log(raw)
