@@ -44,6 +44,10 @@ def test_event_scan_is_pruned(spark, data_root):
         assert "value" not in line.split("ReadSchema:")[1]
 
 
+def test_payloads_are_parsed_once(spark, data_root):
+    assert plan_text(ev.parse_event_log(inputs.raw_events(spark, f"{data_root}/sf0.001"))).count("from_json(") == 1
+
+
 def test_view_matching_joins_on_time_buckets(spark, data_root):
     text = plan_text(core_plans(spark, f"{data_root}/sf0.001").received_view)
     joins = [line for line in text.splitlines() if "Join" in line and "_bucket" in line]
