@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from offerlens.operators import events as ev
 from offerlens.operators.catalog import load_offers
 from offerlens.sources.readers import read_event_log, read_offer_catalog
 from offerlens.sources.schemas import OFFER_EVENTS_SCHEMA
-from offerlens.sources.storage import committed_batches, read_batches, write_batch_once
+from offerlens.sources.storage import committed_batches, read_batches, release_shuffles, write_batch_once
 from offerlens.streaming import incremental as inc
 from offerlens.streaming import ingest, live
 
@@ -199,3 +200,20 @@ def test_daily_merge_matches_each_prefix(spark, arriving, tmp_path):
     assert same(final, inc.standing_receipts(attr.attribute_responses(parsed, offers).received_response))
     inc.process_logged_days(parsed, keeper, [middle])
     assert same(inc.standing_receipts(keeper.current()), final)
+
+
+def test_daily_merge_gives_back_its_shuffle_files(spark, arriving, tmp_path):
+    raw, _, offers = arriving
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: sum("shuffle_" in f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles()))
+    keeper = inc.incremental_attribution(spark, str(tmp_path / "store"), offers)
+    parsed = ev.parse_event_log(raw)
+    days = sorted(r["d"] for r in parsed.select(inc.logged_day(F.col("logged_at")).alias("d")).distinct().collect())
+    release_shuffles(spark)
+    time.sleep(3)
+    before = shuffles()
+    inc.process_logged_days(parsed, keeper, days[:3])
+    deadline = time.time() + 20
+    while shuffles() > before + 20 and time.time() < deadline:
+        time.sleep(0.5)
+    assert shuffles() <= before + 20
