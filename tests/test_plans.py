@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators import attribution as attr
 from offerlens.operators import events as ev
+from offerlens.operators import timeline
 from offerlens.plans import attribution_queries, customer_queries, inputs, report_queries
 from offerlens.sources.storage import write_and_reload
 
@@ -73,6 +74,13 @@ def test_purchases_are_credited_without_a_join(spark, data_root):
     assert "Join" not in text and text.count("Exchange") == 1
 
 
+def test_the_attribution_shuffles_the_log_once(spark, data_root):
+    """The other exchange takes the counted rows of busy accounts only."""
+    data_dir = f"{data_root}/sf0.001"
+    text = plan_text(timeline.matched_timeline(inputs.parsed_log(spark, data_dir), inputs.offers(spark, data_dir)))
+    assert text.count("Exchange hashpartitioning(") <= 2 and "SortMergeJoin" not in text
+
+
 def test_a_dominant_customer_is_split_over_tasks(spark, tmp_path):
     """With broadcasts off, the shared account's partition is read by several tasks of the cohort join."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
