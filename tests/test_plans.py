@@ -81,6 +81,17 @@ def test_the_attribution_shuffles_the_log_once(spark, data_root):
     assert text.count("Exchange hashpartitioning(") <= 2 and "SortMergeJoin" not in text
 
 
+@pytest.mark.parametrize("query", [report_queries.purchase_gaps, report_queries.repeat_receipts], ids=lambda q: q.__name__)
+def test_reports_per_customer_shuffle_the_log_once(spark, data_root, query):
+    text = plan_text(query(spark, f"{data_root}/sf0.001"))
+    assert text.count("Exchange hashpartitioning(") <= 2 and "SortMergeJoin" not in text
+
+
+def test_partitions_of_customers_do_not_grow_with_the_log(spark):
+    rows = spark.range(3000).select((F.col("id") % 700).cast("string").alias("cid"), "id")
+    assert timeline.by_customer(rows, 10).rdd.getNumPartitions() == 300
+
+
 def test_a_dominant_customer_is_split_over_tasks(spark, tmp_path):
     """With broadcasts off, the shared account's partition is read by several tasks of the cohort join."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
