@@ -7,30 +7,46 @@ of the two means estimates the offer's effect.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.money import money_sum
+from offerlens.functions.money import MONEY_TYPE, money_sum
 from offerlens.operators.events import RECEIVED, TRANSACTION
+from offerlens.operators.timeline import by_customer
 
 
-def spend_in_windows(log: DataFrame, people: DataFrame, windows: DataFrame) -> DataFrame:
-    """What each customer spent in each window ``[wave_time, wave_time + duration_hour]``; no row where that is nothing.
+def hours_of_windows(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every hour of every window ``[wave_time, wave_time + duration_hour]`` of an offer that was sent.
 
-    Purchases are added up per customer and hour first.  The windows are then
-    listed hour by hour, so the join is on equal hours.  That list holds at most
-    one row per wave, duration of the catalog and hour of the window, which the
-    test's length bounds however many customers take part; it is broadcast.
+    At most one row per wave, duration of the catalog and hour of the window,
+    which the test's length bounds however many customers take part.
     """
-    last = F.floor(F.col("wave_time") + F.col("duration_hour"))
-    hours = windows.withColumn("time", F.explode(F.sequence("wave_time", last)))
-    hourly = log.where(F.col("event") == TRANSACTION).join(people, "cid").groupBy("cid", "segment", "time").agg(money_sum(F.col("amount")).alias("amount"))
-    return hourly.join(F.broadcast(hours), "time").groupBy("cid", "segment", "wave_time", "duration_hour").agg(money_sum(F.col("amount")).alias("spend"))
+    sent = log.where(F.col("event") == RECEIVED).select(F.col("time").alias("wave_time"), "offer").distinct()
+    windows = sent.join(catalog, "offer").select("wave_time", F.col("duration_hour").alias("window_hours")).distinct()
+    return windows.withColumn("hour", F.explode(F.sequence("wave_time", F.floor(F.col("wave_time") + F.col("window_hours")))))
 
 
-def _moments(prefix: str) -> list[Column]:
-    return [F.coalesce(money_sum(F.col("spend")), F.lit(0.0)).alias(f"{prefix}_sum"),
-            F.coalesce(F.sum(F.col("spend") * F.col("spend")), F.lit(0.0)).alias(f"{prefix}_squares")]
+def receipts_and_spend(log: DataFrame, people: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each customer's receipts, and what they spent in each window of a wave, if anything.
+
+    A receipt has the spend of its own window as well.  ``reached`` says whether
+    the customer got any offer of that wave, and is counted by ``first`` once per
+    customer and wave.  The log is shuffled once, by customer.
+    """
+    received = F.col("event") == RECEIVED
+    rows = by_customer(log.where(F.col("event").isin(RECEIVED, TRANSACTION)).select(
+        "cid", "event", "time", F.when(received, F.col("offer")).alias("offer"), F.when(~received, F.col("amount")).alias("amount")), 150_000)
+    paid = F.sum(F.col("amount").cast(MONEY_TYPE) * F.col("copies").cast("decimal(12,0)"))
+    hourly = rows.join(people, "cid").groupBy("cid", "segment", "event", "time", "offer").agg(paid.cast("double").alias("amount"))
+    placed = hourly.join(F.broadcast(hours_of_windows(log, catalog)), F.when(~received, F.col("time")) == F.col("hour"), "left") \
+        .join(catalog, "offer", "left").where(received | F.col("wave_time").isNotNull())
+    window = ["cid", "segment", "wave_time", "duration_hour"]
+    spent = placed.select("cid", "segment", "event", "offer", "offer_type", "amount", F.when(received, F.col("time")).otherwise(F.col("wave_time")).alias("wave_time"),
+                          F.when(received, F.col("duration_hour")).otherwise(F.col("window_hours")).alias("duration_hour")) \
+        .groupBy(*window, "event", "offer", "offer_type").agg(money_sum(F.col("amount")).alias("spend"))
+    wave = Window.partitionBy("cid", "segment", "wave_time")
+    return spent.withColumn("spend", F.max("spend").over(Window.partitionBy(*window))) \
+        .withColumns({"reached": F.max(received).over(wave), "first": F.row_number().over(wave.orderBy(~received)) == 1})
 
 
 def _mean_variance(prefix: str) -> Column:
@@ -48,19 +64,20 @@ def wave_lift(log: DataFrame, customers: DataFrame, offers: DataFrame, segment:
     less the wave's recipients, and only purchases contribute to its sums.
     """
     people = customers.select("cid", (F.lit("all") if segment is None else segment).alias("segment"))
-    sent = log.where(F.col("event") == RECEIVED).select("cid", F.col("time").alias("wave_time"), "offer").distinct().join(people, "cid")
     catalog = offers.select(F.col("offerid").alias("offer"), "offer_type", "duration_hour")
-    known = sent.join(catalog, "offer")
-    spend = spend_in_windows(log, people, known.select("wave_time", "duration_hour").distinct())
-    recipients = sent.select("cid", "segment", "wave_time").distinct()
-    window = ["segment", "wave_time", "duration_hour"]
-
-    treated = known.join(spend, ["cid", *window], "left").groupBy(*window, "offer", "offer_type").agg(F.count(F.lit(1)).alias("treated"), *_moments("treated"))
-    others = spend.join(recipients, ["cid", "segment", "wave_time"], "left_anti").groupBy(*window).agg(*_moments("control"))
-    reached = recipients.groupBy("segment", "wave_time").agg(F.count(F.lit(1)).alias("reached"))
+    rows = receipts_and_spend(log, people, catalog)
+    received = F.col("event") == RECEIVED
+    counts = received | ~F.col("reached")  # Recipients' spending is no part of the control group's.
+    # One row per offer and wave, and one per window for the control group: few, however many customers take part.
+    sums = rows.groupBy("segment", "wave_time", "duration_hour", "event", "offer", "offer_type").agg(
+        F.count(F.lit(1)).alias("treated"), F.count_if(received & F.col("first")).alias("reached"),
+        F.coalesce(money_sum(F.when(counts, F.col("spend"))), F.lit(0.0)).alias("treated_sum"),
+        F.coalesce(F.sum(F.when(counts, F.col("spend") * F.col("spend"))), F.lit(0.0)).alias("treated_squares"))
+    wave, window = Window.partitionBy("segment", "wave_time"), Window.partitionBy("segment", "wave_time", "duration_hour")
+    control = lambda name: F.coalesce(F.max(F.when(~received, F.col(f"treated_{name}"))).over(window), F.lit(0.0))
     sizes = people.groupBy("segment").agg(F.count(F.lit(1)).alias("size"))
-    both = treated.join(sizes, "segment").join(reached, ["segment", "wave_time"]).join(others, window, "left") \
-        .withColumn("control", F.col("size") - F.col("reached")).na.fill(0.0, ["control_sum", "control_squares"])
+    both = sums.withColumns({"reached": F.sum("reached").over(wave), "control_sum": control("sum"), "control_squares": control("squares")}) \
+        .where(received & F.col("duration_hour").isNotNull()).join(sizes, "segment").withColumn("control", F.col("size") - F.col("reached"))
     treated_spend = F.col("treated_sum") / F.col("treated")
     control_spend = F.try_divide(F.col("control_sum"), F.col("control"))
     return both.select("segment", "wave_time", "offer", "offer_type", "treated", "control", treated_spend.alias("treated_spend"),
