@@ -30,6 +30,10 @@ from offerlens.llm.token_pieces import PieceEncoder, batches
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Pieces remembered with the places of their tokens, whose lists of numbers take most of a worker's memory.
+PLACED_KEPT = 100_000
+
+
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte: itself where printable, else the next free one from 256 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -59,7 +63,7 @@ class Codec:
             pre_tokenizers.Split(Regex(pattern), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.token = {rank: token for token, rank in ranks.items()}
         self.decimal = {rank: str(rank) for rank in ranks.values()}
-        self.placed = PieceEncoder(lambda pieces: [(ids, self.starts(ids), len(piece)) for piece, ids in zip(pieces, self._ids(pieces), strict=True)])
+        self.placed = PieceEncoder(lambda pieces: [(ids, self.starts(ids), len(piece)) for piece, ids in zip(pieces, self._ids(pieces), strict=True)], PLACED_KEPT)
         self.listed = PieceEncoder(lambda pieces: [(len(ids), ",".join([self.decimal[i] for i in ids]), self.decode(ids)) for ids in self._ids(pieces)])
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
