@@ -109,3 +109,26 @@ def test_flags_from_bounded_summaries_equal_full_flags(spark, hot_dir):
     hot_rows = parsed.where("cid = 'hot'").count()
     hot_summary = summary.where("cid = 'hot'").count()
     assert hot_summary < hot_rows
+
+
+def test_only_the_largest_purchase_of_an_hour_is_matched(spark, hot_dir, tmp_path):
+    """However many purchases the busy customer makes, each is credited or not, but few meet in one task."""
+    from offerlens.plans import inputs
+    from offerlens.plans.jobs import run_attribution
+
+    parsed = inputs.parsed_log(spark, hot_dir)
+    purchases = parsed.where("cid = 'hot' AND event = 'transaction'")
+    run = run_attribution(spark, parsed, inputs.offers(spark, hot_dir), f"{tmp_path}/run")
+    matched = spark.read.parquet(f"{run.path}/timeline").where("cid = 'hot' AND event = 'transaction'").count()
+    hours, distinct = purchases.select("time").distinct().count(), purchases.select("time", "amount").distinct().count()
+    assert matched == hours < distinct == run.purchase_attribution.where("cid = 'hot'").count()
+
+
+def test_spending_is_added_up_before_a_busy_customer_meets_in_one_task(spark):
+    from pyspark.sql import functions as F
+
+    from offerlens.operators.timeline import by_customer
+
+    rows = spark.range(1000).select(F.lit("shared").alias("cid"), (F.col("id") % 5).alias("time"), F.col("id").alias("amount"))
+    got = {tuple(r) for r in by_customer(rows, merge={"amount": F.sum}).select("cid", "time", "amount", "copies").collect()}
+    assert got == {("shared", t, sum(range(t, 1000, 5)), 200) for t in range(5)}
