@@ -35,9 +35,9 @@ def receipts_and_spend(log: DataFrame, people: DataFrame, catalog: DataFrame) ->
     """
     received = F.col("event") == RECEIVED
     rows = by_customer(log.where(F.col("event").isin(RECEIVED, TRANSACTION)).select(
-        "cid", "event", "time", F.when(received, F.col("offer")).alias("offer"), F.when(~received, F.col("amount")).alias("amount")), 150_000)
-    paid = F.sum(F.col("amount").cast(MONEY_TYPE) * F.col("copies").cast("decimal(12,0)"))
-    hourly = rows.join(people, "cid").groupBy("cid", "segment", "event", "time", "offer").agg(paid.cast("double").alias("amount"))
+        "cid", "event", "time", F.when(received, F.col("offer")).alias("offer"), F.when(~received, F.col("amount").cast(MONEY_TYPE)).alias("amount")),
+        150_000, merge={"amount": F.sum})
+    hourly = rows.withColumn("amount", F.col("amount").cast("double")).join(people, "cid")
     placed = hourly.join(F.broadcast(hours_of_windows(log, catalog)), F.when(~received, F.col("time")) == F.col("hour"), "left") \
         .join(catalog, "offer", "left").where(received | F.col("wave_time").isNotNull())
     window = ["cid", "segment", "wave_time", "duration_hour"]
