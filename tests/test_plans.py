@@ -81,7 +81,7 @@ def test_the_attribution_shuffles_the_log_once(spark, data_root):
     assert text.count("Exchange hashpartitioning(") <= 2 and "SortMergeJoin" not in text
 
 
-@pytest.mark.parametrize("query", [report_queries.purchase_gaps, report_queries.repeat_receipts], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [report_queries.purchase_gaps, report_queries.repeat_receipts, report_queries.spend_in_offer_window], ids=lambda q: q.__name__)
 def test_reports_per_customer_shuffle_the_log_once(spark, data_root, query):
     text = plan_text(query(spark, f"{data_root}/sf0.001"))
     assert text.count("Exchange hashpartitioning(") <= 2 and "SortMergeJoin" not in text
