@@ -156,8 +156,13 @@ def customer_stats(attribution: DataFrame, flagged: DataFrame) -> DataFrame:
         "cid", "amount", F.lit(None).cast("int").alias("is_offer"), "offer_type", "difficulty", "social",
         "is_response", F.lit(False).alias("_purchase"),
     )
+    return stats_of_outcomes(purchases.unionByName(receipts))
+
+
+def stats_of_outcomes(outcomes: DataFrame) -> DataFrame:
+    """``customer_stats`` of the stacked rows, in which ``_purchase`` marks the purchases."""
     is_purchase = F.col("_purchase")
-    stats = purchases.unionByName(receipts).groupBy("cid").agg(
+    stats = outcomes.groupBy("cid").agg(
         *purchase_aggs(is_purchase), *receipt_aggs(~is_purchase), *response_aggs(~is_purchase)
     )
     return stats.where(F.col("transaction_time_tr_count") > 0).select(*CUSTOMER_STATS)

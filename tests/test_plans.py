@@ -9,6 +9,7 @@ from offerlens.operators import events as ev
 from offerlens.operators import timeline
 from offerlens.plans import attribution_queries, customer_queries, inputs, report_queries
 from offerlens.sources.storage import write_and_reload
+from offerlens.streaming import incremental as inc
 
 QUERIES = [
     attribution_queries.response_rate_by_offer_type,
@@ -87,6 +88,14 @@ def test_reports_per_customer_shuffle_the_log_once(spark, data_root, query):
     assert text.count("Exchange hashpartitioning(") <= 2 and "SortMergeJoin" not in text
 
 
+@pytest.mark.parametrize("compute, rows", [(inc.stats_of, None), (inc.flagged_from_summary, inc.summarize_events)], ids=["stats", "flags"])
+def test_recomputed_customers_are_matched_without_a_join(spark, data_root, tmp_path, compute, rows):
+    data_dir = f"{data_root}/sf0.001"
+    parsed = inputs.parsed_log(spark, data_dir)
+    history = write_and_reload(spark, rows(parsed) if rows else parsed, f"{tmp_path}/history")
+    assert "SortMergeJoin" not in plan_text(compute(history, inputs.offers(spark, data_dir)))
+
+
 def test_partitions_of_customers_do_not_grow_with_the_log(spark):
     rows = spark.range(3000).select((F.col("id") % 700).cast("string").alias("cid"), "id")
     assert timeline.by_customer(rows, 10).rdd.getNumPartitions() == 300
