@@ -106,3 +106,11 @@ def test_a_filled_store_refuses_a_new_checkpoint(spark, tmp_path):
     require_own_checkpoint(spark, store, str(old))
     with pytest.raises(ValueError, match="another checkpoint"):
         require_own_checkpoint(spark, store, f"{tmp_path}/new")
+
+
+def test_a_single_batch_is_read_without_looking_for_newer_versions(spark):
+    root = new_run_dir(spark, "storage_test") + "/changes"
+    write_batch_once(spark, spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "k string, v bigint"), root, 0)
+    current = read_changes(spark, root, "k string, v bigint", ["k"])
+    assert sorted(r.v for r in current.collect()) == [1, 2, 3]
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
