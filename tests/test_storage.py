@@ -2,6 +2,7 @@
 
 import pytest
 
+from offerlens.sources.staging import staged_table
 from offerlens.sources.storage import (
     committed_snapshots, compact_changes, latest_by_key, new_run_dir, read_batches, read_changes, require_own_checkpoint,
     write_and_reload_all, write_batch_once,
@@ -114,3 +115,17 @@ def test_a_single_batch_is_read_without_looking_for_newer_versions(spark):
     current = read_changes(spark, root, "k string, v bigint", ["k"])
     assert sorted(r.v for r in current.collect()) == [1, 2, 3]
     assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staged_partitions_are_written_without_a_sort(spark):
+    """Sorting by partition would hold all rows of a task in memory, which grows with the size of the input files."""
+    rows = lambda session: session.range(10_000).selectExpr("id", "id % 4 AS part")
+    before = dict(spark.conf.getAll)
+    stored = staged_table(spark, "unsorted", [], rows, partition_by=["part"], salt=new_run_dir(spark, "storage_test"))
+    assert sorted(map(tuple, stored.select("id", "part").collect())) == [(i, i % 4) for i in range(10_000)]
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    write = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and "/staged/unsorted/" in p]
+    assert write and not any("Sort" in p for p in write)
+    assert dict(spark.conf.getAll) == before
