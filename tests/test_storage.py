@@ -2,6 +2,7 @@
 
 import pytest
 
+from offerlens.plans import attribution_queries, inputs, jobs
 from offerlens.sources.staging import staged_table
 from offerlens.sources.storage import (
     committed_snapshots, compact_changes, latest_by_key, new_run_dir, read_batches, read_changes, require_own_checkpoint,
@@ -129,3 +130,19 @@ def test_staged_partitions_are_written_without_a_sort(spark):
     write = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and "/staged/unsorted/" in p]
     assert write and not any("Sort" in p for p in write)
     assert dict(spark.conf.getAll) == before
+
+
+def test_attribution_shuffles_small_parts_of_the_log(spark, data_root, monkeypatch):
+    """The rows of a large file part do not fit into the memory of the task that shuffles them."""
+    sizes, setting = [], "spark.sql.files.maxPartitionBytes"
+    run = jobs.run_attribution
+
+    def observed(session, parsed, offers, out):
+        sizes.extend(s.conf.get(setting) for s in (session, parsed.sparkSession, offers.sparkSession))
+        return run(session, parsed, offers, out)
+
+    for module in (inputs, attribution_queries):
+        monkeypatch.setattr(module, "run_attribution", observed, raising=False)
+    flagged = attribution_queries.attribute_responses(spark, f"{data_root}/sf0.001")
+    assert sizes == ["32m"] * 3
+    assert flagged.count() > 0 and flagged.sparkSession.conf.get(setting) == spark.conf.get(setting) != "32m"
